@@ -36,3 +36,35 @@ def first_n(df: DataFrame, order: list[Column], count: int | None) -> DataFrame:
     if count <= 0:
         return df.limit(0)
     return df.orderBy(*order).limit(count)
+
+
+def position_within(
+    df: DataFrame, group: list[str], order: list[Column], name: str = "position"
+) -> DataFrame:
+    """Number rows 1..n within each group in ``order``, skew-safe.
+
+    Like ``global_position`` but per group: a group holding a large share of the
+    rows is split over several range partitions, each numbered locally, and the
+    counts of earlier partitions of the same group are added. Ties in ``order``
+    are numbered in an arbitrary but gap-free way.
+    """
+    keys = [F.col(g) for g in group]
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order))
+    )
+    sizes = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select(
+        "_pid", *group,
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    return (
+        local.join(starts, ["_pid", *group])
+        .withColumn(name, F.col("_before") + F.col("_local"))
+        .drop("_pid", "_local", "_before")
+    )

@@ -10,13 +10,14 @@ def latest_per_key(envelope: DataFrame) -> DataFrame:
     """Per key (UTF-8 text, exact), the record with the highest offset.
 
     A key stays in one partition, so offsets order its records. Returns key,
-    value (text, null for a delete), partition, offset and timestamp of the winner.
+    value (text, null for a delete), topic, partition, offset and timestamp of the winner.
     One aggregate with partial aggregation: a hot key costs one buffer per task.
     """
     rec = envelope.select(
         F.col("key").cast("string").alias("key"),
         F.struct(
             F.col("value").cast("string").alias("value"),
+            "topic",
             "partition",
             "offset",
             "timestamp",
@@ -26,7 +27,7 @@ def latest_per_key(envelope: DataFrame) -> DataFrame:
     return (
         rec.groupBy("key")
         .agg(F.max_by("rec", "ord").alias("rec"))
-        .select("key", "rec.value", "rec.partition", "rec.offset", "rec.timestamp")
+        .select("key", "rec.value", "rec.topic", "rec.partition", "rec.offset", "rec.timestamp")
     )
 
 

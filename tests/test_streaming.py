@@ -101,3 +101,22 @@ def test_talk_join_follows_renames_deletes_and_late_posts(spark, scratch):
         result = live.live_posts_per_talk(spark, root, state)
         got = {((int(r["key"]) - BASE) // HOUR + 8, r["talk"], r["n_posts"]) for r in result.collect()}
         assert got == expected, f"step {step + 1}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_enrolment_consumer_equals_batch(spark, data_root, scratch, folder):
+    from keyflow.plans import oracles
+    from keyflow.streaming.enrolment import live_enrolment_consume
+    from tests.compare import assert_same, duck
+
+    src = f"{data_root}/{folder}"
+    root, state = f"{scratch}/topics", f"{scratch}/consumer"
+    recs = _split_table(src, root, "enrolment_log", 3)
+    marks = _split_table(src, root, "txn_markers", 3)
+    os.makedirs(root, exist_ok=True)
+    pq.write_table(pq.read_table(f"{src}/consumer_commits.parquet"), f"{root}/consumer_commits.parquet")
+    for step in range(3):
+        _append(root, "enrolment_log", recs[step], step)
+        _append(root, "txn_markers", marks[step], step)
+        result = live_enrolment_consume(spark, root, "enrolment-readers", state)
+    assert_same(result, duck(src, oracles.sql("group_consumed_records")))

@@ -150,3 +150,15 @@ def materialized_view(spark: SparkSession, root: str, state_dir: str | None = No
 
 def read_talk_view(spark: SparkSession, folder: str) -> DataFrame:
     return change_log.read_current(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)
+
+
+def exactly_once_talks(spark: SparkSession, root: str, state_dir: str | None = None,
+                       restarts: int = 2) -> DataFrame:
+    """Run the live talk job, then restart it from its checkpoint ``restarts``
+    times; each input record still affects the result exactly once, so the
+    result equals one uninterrupted run."""
+    folder = _job_dir(spark, "talks_exactly_once", state_dir)
+    result = live_posts_per_talk(spark, root, folder)
+    for _ in range(restarts):
+        result = live_posts_per_talk(spark, root, folder)
+    return result

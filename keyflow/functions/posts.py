@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow import schemas
 
@@ -11,21 +12,52 @@ HOUR_MS = 3_600_000
 ENVELOPE_COLUMNS = ["topic", "partition", "offset"]
 
 
-def decode_post(value: Column | str, fail_fast: bool = False) -> Column:
-    """Decode UTF-8 JSON post bytes with the fixed post schema.
+def post_schema(fields: list[str] | None = None) -> T.StructType:
+    """The post schema, or only the listed fields (``"Text"``, ``"User.Name"``, ...)."""
+    if fields is None:
+        return schemas.POST
+    top: dict[str, list[str] | None] = {}
+    for f in fields:
+        head, _, rest = f.partition(".")
+        if rest:
+            if top.get(head, []) is not None:
+                top.setdefault(head, []).append(rest)
+        else:
+            top[head] = None
+    out = []
+    for field in schemas.POST.fields:
+        if field.name not in top:
+            continue
+        sub = top[field.name]
+        if sub is None or not isinstance(field.dataType, T.StructType):
+            out.append(field)
+        else:
+            out.append(T.StructField(field.name, T.StructType([x for x in field.dataType.fields if x.name in sub])))
+    return T.StructType(out)
+
+
+def decode_post(value: Column | str, fail_fast: bool = False, fields: list[str] | None = None) -> Column:
+    """Decode UTF-8 JSON post bytes with the fixed post schema (or the listed fields).
 
     Unknown fields are ignored and names match case-sensitively. With
     ``fail_fast`` a value that is not JSON fails the job; otherwise it decodes to
-    null. Without it Catalyst prunes the decoder to the fields a query uses.
+    null.
     """
     options = {"mode": "FAILFAST"} if fail_fast else {}
-    return F.from_json(F.col(value).cast("string") if isinstance(value, str) else value.cast("string"),
-                       schemas.POST, options)
+    value = F.col(value) if isinstance(value, str) else value
+    return F.from_json(value.cast("string"), post_schema(fields), options)
 
 
-def with_posts(envelope: DataFrame, fail_fast: bool = False) -> DataFrame:
-    """Envelope rows with the decoded post as column ``post``."""
-    return envelope.withColumn("post", decode_post("value", fail_fast))
+def with_posts(envelope: DataFrame, fail_fast: bool = False, fields: list[str] | None = None) -> DataFrame:
+    """Envelope rows with the decoded post as column ``post``.
+
+    The value is parsed once per record. Decoding sits in a generator, which
+    filters on post fields cannot be pushed below; pushed below a projection they
+    would each re-parse the JSON text. ``fields`` limits decoding to what a job
+    reads, which skips building the rest of the record.
+    """
+    decoded = F.inline(F.array(F.struct(decode_post("value", fail_fast, fields).alias("post"))))
+    return envelope.select("*", decoded)
 
 
 def hour_key(ms: Column | str) -> Column:

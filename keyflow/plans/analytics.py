@@ -57,7 +57,7 @@ def compact_schedule_topic(spark: SparkSession, root: str, out: str | None = Non
 
 
 def late_arrival_report(spark: SparkSession, root: str, lateness_ms: int = 3_600_000) -> DataFrame:
-    posts = with_hour_key(load_posts(spark, root)).withColumn(
+    posts = with_hour_key(load_posts(spark, root, fields=["CreatedAt"])).withColumn(
         "delay_ms", F.unix_millis("timestamp") - F.col("created_at_ms")
     )
     return posts.groupBy("hour_key").agg(
@@ -83,7 +83,7 @@ def latest_user_profiles(spark: SparkSession, root: str, out: str | None = None)
     id, then later log time). An upsert merges the new winners with the table's
     current rows by the same rule and writes a new table version.
     """
-    posts = load_posts(spark, root).where(
+    posts = load_posts(spark, root, fields=["User", "CreatedAt", "Id"]).where(
         F.col("post.User.Id").isNotNull() & F.col("post.CreatedAt").isNotNull()
     )
     u = F.col("post.User")
@@ -107,7 +107,7 @@ def latest_user_profiles(spark: SparkSession, root: str, out: str | None = None)
 
 
 def user_name_history(spark: SparkSession, root: str) -> DataFrame:
-    posts = load_posts(spark, root).where(
+    posts = load_posts(spark, root, fields=["User.Id", "User.Name", "CreatedAt"]).where(
         F.col("post.User.Id").isNotNull() & F.col("post.User.Name").isNotNull()
         & F.col("post.CreatedAt").isNotNull()
     )
@@ -122,7 +122,7 @@ def user_name_history(spark: SparkSession, root: str) -> DataFrame:
 
 def _hour_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Posts carrying each tag per hour key; a tag repeated in a post counts once."""
-    return post_tags(with_hour_key(load_posts(spark, root))).groupBy("hour_key", "tag").agg(
+    return post_tags(with_hour_key(load_posts(spark, root, fields=["CreatedAt", "HashtagEntities"]))).groupBy("hour_key", "tag").agg(
         F.count(F.lit(1)).alias("n_posts")
     )
 
@@ -145,7 +145,7 @@ def top_hashtags_per_talk(spark: SparkSession, root: str, top: int = 3) -> DataF
 
 
 def talk_engagement(spark: SparkSession, root: str, keyword: str = "bdxio") -> DataFrame:
-    posts = with_hour_key(load_posts(spark, root))
+    posts = with_hour_key(load_posts(spark, root, fields=["CreatedAt", "Text", "User.Id", "Retweet"]))
     hourly = posts.groupBy("hour_key").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(contains_keyword(F.col("post.Text"), keyword)).alias("n_keyword_posts"),
@@ -161,7 +161,7 @@ def talk_engagement(spark: SparkSession, root: str, keyword: str = "bdxio") -> D
 
 def approx_distinct_authors_per_hour(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct author ids per hour (1% standard error)."""
-    posts = with_hour_key(load_posts(spark, root)).where(F.col("post.User.Id").isNotNull())
+    posts = with_hour_key(load_posts(spark, root, fields=["CreatedAt", "User.Id"])).where(F.col("post.User.Id").isNotNull())
     return posts.groupBy("hour_key").agg(
         F.approx_count_distinct("post.User.Id", rsd).cast("double").alias("approx_authors")
     )
@@ -174,7 +174,7 @@ def approx_top_hashtags(spark: SparkSession, root: str, top: int = 20) -> DataFr
     per distinct tag per task, so it is exact at no more cost than a sketch; the
     top rows come from a bounded top-k (TakeOrderedAndProject).
     """
-    counts = post_tags(load_posts(spark, root)).groupBy("tag").agg(
+    counts = post_tags(load_posts(spark, root, fields=["HashtagEntities"])).groupBy("tag").agg(
         F.count(F.lit(1)).cast("double").alias("approx_posts")
     )
     return counts.orderBy(F.col("approx_posts").desc(), F.col("tag")).limit(top)
@@ -182,7 +182,7 @@ def approx_top_hashtags(spark: SparkSession, root: str, top: int = 20) -> DataFr
 
 def approx_follower_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Follower-count quantiles per profile language (rank error 1/accuracy)."""
-    posts = load_posts(spark, root).where(F.col("post.User.Lang").isNotNull())
+    posts = load_posts(spark, root, fields=["User.Lang", "User.FollowersCount"]).where(F.col("post.User.Lang").isNotNull())
     followers = F.coalesce(F.col("post.User.FollowersCount"), F.lit(0))
     q = F.percentile_approx(followers, [0.5, 0.9, 0.99], accuracy)
     return posts.groupBy(F.col("post.User.Lang").alias("lang")).agg(
@@ -205,7 +205,7 @@ def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     Pairs are formed inside each record from its own sorted tag set, then counted
     with one partially aggregated group-by.
     """
-    posts = load_posts(spark, root)
+    posts = load_posts(spark, root, fields=["HashtagEntities"])
     tags = F.array_sort(F.array_distinct(F.filter("post.HashtagEntities.Text", lambda t: t.isNotNull())))
     pairs = F.flatten(F.transform(
         tags,
@@ -219,7 +219,7 @@ def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Per user, sessions of posts separated by gaps of more than thirty minutes."""
-    posts = load_posts(spark, root).select(
+    posts = load_posts(spark, root, fields=["User.Id", "Id", "CreatedAt"]).select(
         F.col("post.User.Id").alias("user_id"), F.col("post.Id").alias("post_id"),
         F.col("post.CreatedAt").alias("ts_ms"),
     ).where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull() & F.col("ts_ms").isNotNull())

@@ -16,7 +16,7 @@ HANDLE_PATTERN = r"@([A-Za-z0-9_]+)"
 def mention_graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of the @-mention graph: lower-cased screen names and handles,
     distinct edges, no self-edges."""
-    posts = load_posts(spark, root).where(
+    posts = load_posts(spark, root, fields=["User.ScreenName", "Text"]).where(
         F.col("post.User.ScreenName").isNotNull() & F.col("post.Text").isNotNull()
     ).select(
         F.lower("post.User.ScreenName").alias("src"),
@@ -38,7 +38,7 @@ def mention_rank(spark: SparkSession, root: str, tol: float = 1e-10) -> DataFram
 
 def hashtag_communities(spark: SparkSession, root: str) -> DataFrame:
     """Connected communities of tags that appear together in posts."""
-    posts = load_posts(spark, root)
+    posts = load_posts(spark, root, fields=["HashtagEntities"])
     tags = posts.select(
         F.array_sort(F.array_distinct(F.filter("post.HashtagEntities.Text", lambda t: t.isNotNull()))).alias("tags")
     ).where(F.size("tags") > 0)
@@ -61,7 +61,7 @@ def post_language_classifier(spark: SparkSession, root: str) -> DataFrame:
     Examples are distinct post ids with text and language; ids divisible by 5 are
     held out for scoring, the rest train the model.
     """
-    posts = load_posts(spark, root).where(
+    posts = load_posts(spark, root, fields=["Id", "Text", "User.Lang"]).where(
         F.col("post.Id").isNotNull() & F.col("post.Text").isNotNull() & F.col("post.User.Lang").isNotNull()
     )
     examples = posts.groupBy(F.col("post.Id").alias("post_id")).agg(
@@ -76,7 +76,7 @@ def post_language_classifier(spark: SparkSession, root: str) -> DataFrame:
 def hashtag_recommendation(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Hashtags each author has not used yet, ranked by an implicit-feedback ALS model
     of the author-hashtag usage counts: user_name, tag, score, rank."""
-    posts = load_posts(spark, root).where(F.col("post.User.Name").isNotNull())
+    posts = load_posts(spark, root, fields=["User.Name", "HashtagEntities"]).where(F.col("post.User.Name").isNotNull())
     usage = posts.select(
         F.col("post.User.Name").alias("user"), F.explode("post.HashtagEntities.Text").alias("item")
     ).where(F.col("item").isNotNull()).groupBy("user", "item").agg(F.count(F.lit(1)).alias("n"))

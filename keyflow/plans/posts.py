@@ -21,9 +21,11 @@ POSTS = "post_log"
 SCHEDULE = "schedule_log"
 
 
-def load_posts(spark: SparkSession, root: str, fail_fast: bool = False) -> DataFrame:
+def load_posts(spark: SparkSession, root: str, fail_fast: bool = False,
+               fields: list[str] | None = None) -> DataFrame:
+    """Post records with the decoded post as ``post``, limited to ``fields``."""
     use_utc(spark)
-    return with_posts(read_table(spark, root, POSTS), fail_fast)
+    return with_posts(read_table(spark, root, POSTS), fail_fast, fields)
 
 
 def load_schedule(spark: SparkSession, root: str) -> DataFrame:
@@ -34,12 +36,12 @@ def load_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 def posts_per_talk(spark: SparkSession, root: str, keyword: str = "bdxio") -> DataFrame:
     """Keyword posts in each talk's starting hour, labelled with the talk title."""
-    return talks.posts_per_talk(load_posts(spark, root), load_schedule(spark, root), keyword)
+    return talks.posts_per_talk(load_posts(spark, root, fields=["Text", "CreatedAt"]), load_schedule(spark, root), keyword)
 
 
 def table_join(spark: SparkSession, root: str, keyword: str = "bdxio") -> DataFrame:
     """Hourly keyword post counts joined one-to-one with the current schedule."""
-    hourly = aggregates.hourly_count(post_ops.keyword_filter(load_posts(spark, root), keyword))
+    hourly = aggregates.hourly_count(post_ops.keyword_filter(load_posts(spark, root, fields=["Text", "CreatedAt"]), keyword))
     return talks.table_join(hourly, load_schedule(spark, root))
 
 
@@ -50,45 +52,45 @@ def talk_label(spark: SparkSession, root: str, keyword: str = "bdxio") -> DataFr
 
 
 def mentions_per_user(spark: SparkSession, root: str, keyword: str = "kafka") -> DataFrame:
-    return aggregates.mentions_per_user(load_posts(spark, root), keyword)
+    return aggregates.mentions_per_user(load_posts(spark, root, fields=["Text", "User.Name"]), keyword)
 
 
 def hashtags_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.hashtags_per_user(load_posts(spark, root))
+    return aggregates.hashtags_per_user(load_posts(spark, root, fields=["User.Name", "HashtagEntities"]))
 
 
 def count_by_key(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.count_by_key(load_posts(spark, root))
+    return aggregates.count_by_key(load_posts(spark, root, fields=["User.Name"]))
 
 
 def distinct_set_by_key(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.distinct_names_per_user(load_posts(spark, root))
+    return aggregates.distinct_names_per_user(load_posts(spark, root, fields=["User.Id", "User.Name"]))
 
 
 def hourly_count(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.hourly_count(load_posts(spark, root))
+    return aggregates.hourly_count(load_posts(spark, root, fields=["CreatedAt"]))
 
 
 def hour_key(spark: SparkSession, root: str) -> DataFrame:
-    return post_ops.with_hour_key(load_posts(spark, root)).select(
+    return post_ops.with_hour_key(load_posts(spark, root, fields=["CreatedAt"])).select(
         "topic", "partition", "offset", "created_at_ms", "hour_key"
     )
 
 
 def keyword_filter(spark: SparkSession, root: str, keyword: str = "kafka") -> DataFrame:
-    return post_ops.keyword_posts(load_posts(spark, root), keyword)
+    return post_ops.keyword_posts(load_posts(spark, root, fields=["Id", "Text"]), keyword)
 
 
 def rekey(spark: SparkSession, root: str) -> DataFrame:
-    return post_ops.rekey(load_posts(spark, root))
+    return post_ops.rekey(load_posts(spark, root, fields=["User.Name"]))
 
 
 def explode_hashtags(spark: SparkSession, root: str) -> DataFrame:
-    return post_ops.explode_hashtags(load_posts(spark, root))
+    return post_ops.explode_hashtags(load_posts(spark, root, fields=["User.Name", "HashtagEntities"]))
 
 
 def hashtag_usage_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.hashtag_usage_per_user(load_posts(spark, root))
+    return aggregates.hashtag_usage_per_user(load_posts(spark, root, fields=["User.Name", "HashtagEntities"]))
 
 
 def changelog(spark: SparkSession, root: str) -> DataFrame:

@@ -135,18 +135,24 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$['{name}']", "variant"))
 
 
-def decode_check(value: Column | str) -> tuple[Column, Column]:
-    """Decode flat enrolment JSON bytes; returns (typed struct, skip reason).
+def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the decoded enrolment struct ``e`` and its skip reason ``skip_reason``.
 
     A value is skipped when it is not a JSON object (cut text, the literal null),
     has a field outside the 21 names (case-sensitive), or a field of the wrong JSON
     type: year and studentCount integers within int range, the other two counts
     numbers, the rest strings. Missing or null fields decode to null, except year,
     which becomes 0. The reason is null for a decoded record.
+
+    Each value is parsed once, into a variant behind a generator, so the per-field
+    checks read the parsed value instead of parsing the text again.
     """
-    text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    v = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
+    text = F.col(value).cast("string")
+    parsed = df.select(
+        "*",
+        F.inline(F.array(F.struct(F.try_parse_json(text).alias("_v"), F.json_object_keys(text).alias("_keys")))),
+    )
+    v, keys = F.col("_v"), F.col("_keys")
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in ENROLMENT_NAMES]))) > 0
     bad_type = F.lit(False)
     for name, dtype in ENROLMENT_FIELDS:
@@ -170,4 +176,4 @@ def decode_check(value: Column | str) -> tuple[Column, Column]:
         if name == "year":
             c = F.coalesce(c, F.lit(0))
         fields.append(c.alias(name))
-    return F.struct(*fields), reason
+    return parsed.withColumn("e", F.struct(*fields)).withColumn("skip_reason", reason).drop("_v", "_keys")

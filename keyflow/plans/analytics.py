@@ -228,3 +228,37 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
         "user_id", F.timestamp_millis("session_start").alias("session_start"),
         F.timestamp_millis("session_end").alias("session_end"), "n_posts",
     )
+
+
+def land_posts_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Decode the post feed and upsert it into a table with one row per post id,
+    partitioned by creation day.
+
+    When deliveries of one id differ, the one with the latest log time wins (ties:
+    higher partition, then offset). Each run writes a new table version merged with
+    the current one by the same rule, so rerunning on the same input changes
+    nothing.
+    """
+    posts = load_posts(
+        spark, root, fields=["Id", "CreatedAt", "User.Id", "User.Name", "Text", "HashtagEntities",
+                             "Retweet", "FavoriteCount"],
+    ).where(F.col("post.Id").isNotNull())
+    created = F.timestamp_millis("post.CreatedAt")
+    rows = posts.select(
+        F.col("post.Id").alias("post_id"),
+        F.struct(
+            created.alias("created_at"),
+            F.to_date(created).alias("day"),
+            F.col("post.User.Id").alias("user_id"),
+            F.col("post.User.Name").alias("user_name"),
+            F.col("post.Text").alias("text"),
+            F.filter(F.coalesce("post.HashtagEntities.Text", F.array().cast("array<string>")),
+                     lambda t: t.isNotNull()).alias("hashtags"),
+            F.coalesce("post.Retweet", F.lit(False)).alias("retweet"),
+            F.coalesce("post.FavoriteCount", F.lit(0)).alias("favorite_count"),
+        ).alias("row"),
+        F.struct("timestamp", "partition", "offset").alias("ord"),
+    )
+    out = out or f"{run_dir(spark, 'posts_table')}/posts"
+    merged = upsert(spark, rows, out, key=["post_id"], order="ord", payload="row", partition_by=["day"])
+    return merged.select("post_id", "row.*")

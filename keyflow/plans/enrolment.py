@@ -110,20 +110,33 @@ def keyed_sink(spark: SparkSession, root: str, n_partitions: int = 12, out: str
 def enrolment_ingest(spark: SparkSession, root: str, n_partitions: int = 12, out: str | None = None) -> DataFrame:
     """CSV → validated typed records → year-keyed JSON topic → read back and count.
 
-    Bad lines land in ``rejects``; the count read back is logged and checked
-    against the number of good lines.
+    The lines are parsed once into a table split by status: its ``bad`` part is
+    the rejects table (file, line, reason), its ``good`` part feeds the topic. The
+    topic is read back and decoded, and the number of decodable records is logged
+    and checked against the number of good lines.
     """
     out = out or run_dir(spark, "enrolment_ingest")
-    rejects = _write_rejects(spark, root, f"{out}/rejects")
-    topic = keyed_sink(spark, root, n_partitions, out)
-    struct, reason = enr.decode_check(F.col("value").cast("binary"))
-    read_back = topic.select(reason.alias("reason")).where(F.col("reason").isNull()).count()
-    good = classified(spark, root).where(F.col("reason").isNull()).count()
-    log.info("enrolment ingest: %d records read back, %d good lines, %d rejected",
-             read_back, good, rejects.count())
-    if read_back != good:
-        raise RuntimeError(f"read back {read_back} records for {good} good lines")
-    return topic.select("source_file", "line_number", "key", "value")
+    parsed = classified(spark, root).select(
+        "source_file", "line_number", "line", "reason",
+        F.when(F.col("reason").isNull(), enr.record_key()).alias("key"),
+        F.when(F.col("reason").isNull(), enr.encode_non_empty()).alias("value"),
+        F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")).alias("status"),
+    )
+    parsed.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
+    table = spark.read.parquet(f"{out}/parsed")
+    good = table.where(F.col("status") == "good").select(
+        "source_file", "line_number", "key", F.col("value").cast("binary").alias("value")
+    )
+    topic = append_records(
+        good, f"{out}/topic", "enrolments", n_partitions, [F.col("source_file"), F.col("line_number")]
+    )
+    read_back = enr.with_decoded(topic).where(F.col("skip_reason").isNull()).count()
+    n_good = table.where(F.col("status") == "good").count()
+    log.info("enrolment ingest: %d records read back for %d good lines; rejects in %s/parsed/status=bad",
+             read_back, n_good, out)
+    if read_back != n_good:
+        raise RuntimeError(f"read back {read_back} records for {n_good} good lines")
+    return topic.select("source_file", "line_number", "key", F.col("value").cast("string").alias("value"))
 
 
 def atomic_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -149,10 +162,7 @@ def envelope_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Records with the decoded enrolment fields and a skip reason."""
-    struct, reason = enr.decode_check("value")
-    return records.select(*ENVELOPE, struct.alias("e"), reason.alias("skip_reason")).select(
-        *ENVELOPE, "e.*", "skip_reason"
-    )
+    return enr.with_decoded(records.select(*ENVELOPE, "value")).select(*ENVELOPE, "e.*", "skip_reason")
 
 
 def _decode_and_log(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:

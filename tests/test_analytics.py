@@ -100,3 +100,12 @@ def test_sample_size_and_repeatability(spark, data_root, folder):
         assert a == rows(analytics.sample_posts(spark, root, f, 11))
         keys = [(r[0], r[1], r[2]) for r in a]
         assert len(keys) == len(set(keys)) or folder == "odd"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_posts_table_upsert_is_idempotent(spark, data_root, scratch, folder):
+    root = f"{data_root}/{folder}"
+    out = f"{scratch}/posts"
+    first = rows(analytics.land_posts_table(spark, root, out))
+    assert first == rows(analytics.land_posts_table(spark, root, out))
+    assert_same(analytics.land_posts_table(spark, root, out), duck(root, oracles.sql("posts_by_id")))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``.sql`` file beside the job modules reads the topic tables as views named
 after them and states one job's result. Tests compare the jobs with it.

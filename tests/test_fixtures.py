@@ -20,8 +20,8 @@ def _tweet(i, created, name, text, tags):
 
 SAMPLE = [
     _tweet(12345, 1510301753000, "bob", "Fake tweet number one ! #bdxio", ["bdxio"]),
-    _tweet(12346, 1510305653000, "john", "Fake tweet number two ! #bdxio", ["bdxio", "docker", "ippon"]),
-    _tweet(12347, 1510305653000, "louis", "This conference is awesome !! #bdxio", ["bdxio", "docker", "swarm", "ippon"]),
+    _tweet(12346, 1510305653000, "john", "Fake tweet number two ! #bdxio", ["bdxio", "docker", "kestrel"]),
+    _tweet(12347, 1510305653000, "louis", "This conference is awesome !! #bdxio", ["bdxio", "docker", "swarm", "kestrel"]),
     _tweet(12348, 1510308700000, "bob", "Follow @Im_flog #bdxio", ["bdxio", "play"]),
     _tweet(12349, 1510311940000, "flo", "Do it ! Follow @Im_flog #bdxio", ["bdxio", "Kafka", "stream"]),
 ]
@@ -51,7 +51,7 @@ def test_explode_and_hashtag_sets(spark, sample):
     assert posts.explode_hashtags(spark, sample).count() == 13
     got = {r["user_name"]: r["hashtags"] for r in posts.hashtags_per_user(spark, sample).collect()}
     assert got == {"bob": ["bdxio", "play"], "flo": ["Kafka", "bdxio", "stream"],
-                   "john": ["bdxio", "docker", "ippon"], "louis": ["bdxio", "docker", "ippon", "swarm"]}
+                   "john": ["bdxio", "docker", "kestrel"], "louis": ["bdxio", "docker", "kestrel", "swarm"]}
 
 
 def test_hashtag_listing_limits_before_sorting(spark, sample):

@@ -57,6 +57,7 @@ def compact_schedule_topic(spark: SparkSession, root: str, out: str | None = Non
 
 
 def late_arrival_report(spark: SparkSession, root: str, lateness_ms: int = 3_600_000) -> DataFrame:
+    """Per creation hour: posts, posts more than ``lateness_ms`` late, largest delay."""
     posts = with_hour_key(load_posts(spark, root, fields=["CreatedAt"])).withColumn(
         "delay_ms", F.unix_millis("timestamp") - F.col("created_at_ms")
     )
@@ -68,6 +69,7 @@ def late_arrival_report(spark: SparkSession, root: str, lateness_ms: int = 3_600
 
 
 def schedule_history(spark: SparkSession, root: str) -> DataFrame:
+    """The version history of each schedule key, deletions included."""
     use_utc(spark)
     log = read_table(spark, root, "schedule_log")
     return versions(log.select(
@@ -107,6 +109,7 @@ def latest_user_profiles(spark: SparkSession, root: str, out: str | None = None)
 
 
 def user_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every display name each user id posted under, with first and last use."""
     posts = load_posts(spark, root, fields=["User.Id", "User.Name", "CreatedAt"]).where(
         F.col("post.User.Id").isNotNull() & F.col("post.User.Name").isNotNull()
         & F.col("post.CreatedAt").isNotNull()
@@ -128,6 +131,7 @@ def _hour_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hashtag_trends_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Posts carrying each hashtag per creation hour, dense-ranked within the hour."""
     counts = _hour_tag_counts(spark, root)
     w = Window.partitionBy("hour_key").orderBy(F.col("n_posts").desc())
     return counts.withColumn("rank", F.dense_rank().over(w).cast("int"))
@@ -145,6 +149,7 @@ def top_hashtags_per_talk(spark: SparkSession, root: str, top: int = 3) -> DataF
 
 
 def talk_engagement(spark: SparkSession, root: str, keyword: str = "bdxio") -> DataFrame:
+    """Posts, keyword posts, distinct authors and retweets in each live talk's hour."""
     posts = with_hour_key(load_posts(spark, root, fields=["CreatedAt", "Text", "User.Id", "Retweet"]))
     hourly = posts.groupBy("hour_key").agg(
         F.count(F.lit(1)).alias("n_posts"),

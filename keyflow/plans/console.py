@@ -22,6 +22,7 @@ POST_FILES = "console/posts-backup-*.txt"
 
 
 def keyed_text_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Console lines split at their first separator into key and value."""
     use_utc(spark)
     return split_lines(read_table(spark, root, CONSOLE))
 

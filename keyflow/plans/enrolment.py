@@ -89,6 +89,7 @@ def valid_row_filter(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def json_encode_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Each good line as JSON without null or empty-string fields."""
     return good_records(spark, root).select("source_file", "line_number", "value")
 
 
@@ -148,6 +149,7 @@ def atomic_sink(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 
 def envelope_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Record keys and values as typed columns (year, text) and encoded back to bytes."""
     t = read_table(spark, root, TOPIC)
     return t.select(
         *ENVELOPE,
@@ -189,6 +191,7 @@ def json_decode_skip_bad(spark: SparkSession, root: str, out: str | None = None)
 
 
 def committed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The enrolment records a read-committed consumer sees, envelope unchanged."""
     use_utc(spark)
     vis = committed.visible(read_table(spark, root, TOPIC), read_table(spark, root, MARKERS))
     return vis.select(*ENVELOPE, "key", "value", "timestamp")
@@ -223,6 +226,7 @@ def progress_sample(spark: SparkSession, root: str, n: int = 10_000) -> DataFram
 
 
 def enrolment_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded read-committed records and their students per year."""
     return enrolment_consume(spark, root).groupBy("year").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.coalesce(F.sum(F.col("studentCount").cast("long")), F.lit(0)).alias("total_students"),
@@ -247,6 +251,7 @@ def resumable_scan(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each group's committed position trails the end of each partition."""
     use_utc(spark)
     positions = committed.committed_positions(read_table(spark, root, COMMITS))
     ends = (
@@ -261,6 +266,7 @@ def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_partition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Record count, offset and time ranges and null values per topic partition."""
     use_utc(spark)
     cols = ["topic", "partition", "offset", "timestamp", "value"]
     recs = (

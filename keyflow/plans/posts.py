@@ -52,44 +52,54 @@ def talk_label(spark: SparkSession, root: str, keyword: str = "bdxio") -> DataFr
 
 
 def mentions_per_user(spark: SparkSession, root: str, keyword: str = "kafka") -> DataFrame:
+    """Posts whose text contains ``keyword`` (any case), per author display name."""
     return aggregates.mentions_per_user(load_posts(spark, root, fields=["Text", "User.Name"]), keyword)
 
 
 def hashtags_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct hashtags (case-sensitive, sorted) each author display name has used."""
     return aggregates.hashtags_per_user(load_posts(spark, root, fields=["User.Name", "HashtagEntities"]))
 
 
 def count_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """All post records per author display name, redeliveries included."""
     return aggregates.count_by_key(load_posts(spark, root, fields=["User.Name"]))
 
 
 def distinct_set_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct display names seen for each user id, sorted."""
     return aggregates.distinct_names_per_user(load_posts(spark, root, fields=["User.Id", "User.Name"]))
 
 
 def hourly_count(spark: SparkSession, root: str) -> DataFrame:
+    """Post records per UTC hour of their creation time."""
     return aggregates.hourly_count(load_posts(spark, root, fields=["CreatedAt"]))
 
 
 def hour_key(spark: SparkSession, root: str) -> DataFrame:
+    """Each post record's creation time and its UTC hour key."""
     return post_ops.with_hour_key(load_posts(spark, root, fields=["CreatedAt"])).select(
         "topic", "partition", "offset", "created_at_ms", "hour_key"
     )
 
 
 def keyword_filter(spark: SparkSession, root: str, keyword: str = "kafka") -> DataFrame:
+    """Post records whose text contains ``keyword``, ignoring case."""
     return post_ops.keyword_posts(load_posts(spark, root, fields=["Id", "Text"]), keyword)
 
 
 def rekey(spark: SparkSession, root: str) -> DataFrame:
+    """Post records re-keyed by author display name, value unchanged."""
     return post_ops.rekey(load_posts(spark, root, fields=["User.Name"]))
 
 
 def explode_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """One row per hashtag entity of each post, in list order, keyed by author."""
     return post_ops.explode_hashtags(load_posts(spark, root, fields=["User.Name", "HashtagEntities"]))
 
 
 def hashtag_usage_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """How often each author display name used each hashtag."""
     return aggregates.hashtag_usage_per_user(load_posts(spark, root, fields=["User.Name", "HashtagEntities"]))
 
 
@@ -99,18 +109,22 @@ def changelog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_to_datetime(spark: SparkSession, root: str) -> DataFrame:
+    """Each current schedule key as a UTC date-time in whole seconds."""
     return load_schedule(spark, root).select("key", millis_key_to_datetime("key").alias("starts_at"))
 
 
 def list_user_counts(spark: SparkSession, root: str, count: int | None = None) -> DataFrame:
+    """Mention counts: the first ``count`` authors by name, sorted by count ascending."""
     return listing.list_user_counts(mentions_per_user(spark, root, "kafka"), count)
 
 
 def list_user_hashtags(spark: SparkSession, root: str, count: int | None = None) -> DataFrame:
+    """Hashtag sets: the first ``count`` authors by name, sorted by set size descending."""
     return listing.list_user_hashtags(hashtags_per_user(spark, root), count)
 
 
 def list_talks(spark: SparkSession, root: str, count: int | None = None) -> DataFrame:
+    """Talk labels: the first ``count`` talk keys, each as a UTC date-time."""
     return listing.list_talks(posts_per_talk(spark, root, "bdxio"), count)
 
 

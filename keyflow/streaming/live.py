@@ -113,6 +113,7 @@ def live_mentions_per_user(spark: SparkSession, root: str, state_dir: str | None
 
 
 def live_hashtags_per_user(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Each author's distinct hashtags, kept current; returns the result table."""
     folder = _job_dir(spark, "live_hashtags", state_dir)
     _run(hashtags_stream(stream_posts(spark, root)), folder, "live_hashtags")
     return change_log.read_current(spark, f"{folder}/result", ["user_name"], HASHTAGS_SCHEMA)
@@ -120,6 +121,7 @@ def live_hashtags_per_user(spark: SparkSession, root: str, state_dir: str | None
 
 def live_hourly_mentions(spark: SparkSession, root: str, state_dir: str | None = None,
                          keyword: str = "bdxio") -> DataFrame:
+    """Keyword posts per creation hour, kept current, late posts included."""
     folder = _job_dir(spark, "live_hourly", state_dir)
     _run(hourly_mentions_stream(stream_posts(spark, root), keyword), folder, "live_hourly")
     return change_log.read_current(spark, f"{folder}/result", ["hour_key"], HOURLY_SCHEMA)
@@ -127,6 +129,7 @@ def live_hourly_mentions(spark: SparkSession, root: str, state_dir: str | None =
 
 def live_posts_per_talk(spark: SparkSession, root: str, state_dir: str | None = None,
                         keyword: str = "bdxio") -> DataFrame:
+    """Keyword posts per talk hour joined to the live schedule, kept current."""
     folder = _job_dir(spark, "live_talks", state_dir)
     schedule = stream_table(spark, root, "schedule_log")
     _run(talks_stream(stream_posts(spark, root), schedule, keyword), folder, "live_talks")
@@ -134,6 +137,7 @@ def live_posts_per_talk(spark: SparkSession, root: str, state_dir: str | None =
 
 
 def live_schedule_table(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """The current talk schedule, kept current with tombstones for deleted keys."""
     use_utc(spark)
     folder = _job_dir(spark, "live_schedule", state_dir)
     _run(schedule_stream(stream_table(spark, root, "schedule_log")), folder, "live_schedule")

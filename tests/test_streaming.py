@@ -120,3 +120,54 @@ def test_live_enrolment_consumer_equals_batch(spark, data_root, scratch, folder)
         _append(root, "txn_markers", marks[step], step)
         result = live_enrolment_consume(spark, root, "enrolment-readers", state)
     assert_same(result, duck(src, oracles.sql("group_consumed_records")))
+
+
+def test_fan_out_feeds_the_same_results_as_batch(spark, data_root, scratch):
+    from keyflow.sinks import change_log
+    from keyflow.streaming import pipes
+
+    src = f"{data_root}/sf0.01"
+    folder = f"{scratch}/fan"
+    counts = {r["output"]: r["n_rows"] for r in pipes.stream_fan_out(spark, src, folder, num_rows=1).collect()}
+    mentions = change_log.read_current(spark, f"{folder}/mentions/result", ["user_name"], live.MENTIONS_SCHEMA)
+    tags = change_log.read_current(spark, f"{folder}/hashtags/result", ["user_name"], live.HASHTAGS_SCHEMA)
+    talks = change_log.read_current(spark, f"{folder}/talks/result", ["key"], live.TALKS_SCHEMA)
+    assert rows(mentions) == rows(posts.mentions_per_user(spark, src, "kafka"))
+    assert rows(tags) == rows(posts.hashtags_per_user(spark, src))
+    assert rows(talks) == rows(posts.posts_per_talk(spark, src, "bdxio"))
+    assert counts["talks"] == len(rows(talks)) and counts["console"] == pq.read_table(f"{src}/post_log.parquet").num_rows
+
+
+def test_replay_rebuilds_the_same_tables(spark, data_root, scratch):
+    from keyflow.streaming import pipes
+
+    src = f"{data_root}/sf0.01"
+    base = f"{scratch}/live"
+    first = rows(pipes.replay_stream_results(spark, src, base))
+    generation = pipes.current_generation(spark, base)
+    second = rows(pipes.replay_stream_results(spark, src, base))
+    assert first == second == rows(posts.posts_per_talk(spark, src, "bdxio"))
+    assert pipes.current_generation(spark, base) != generation
+
+
+def test_watermark_windows_count_and_drop_late_posts(spark, scratch):
+    from keyflow.streaming import pipes
+
+    root, state = f"{scratch}/topics", f"{scratch}/windows"
+    minute = 60_000
+    t0 = 1_763_020_800_000  # made-up posts on a made-up day
+    early = [{"Id": i, "CreatedAt": t0 + i * minute, "Text": "kafka", "User": {"Name": "a"}} for i in range(3)]
+    _append(root, "post_log", _envelope([{"key": b"k", "value": json.dumps(p).encode()} for p in early], "posts_json", 0), 0)
+    pipes.windowed_mentions_watermark(spark, root, state)
+    later = [{"Id": 10, "CreatedAt": t0 + 5 * 60 * minute, "Text": "KAFKA", "User": {"Name": "a"}}]
+    _append(root, "post_log", _envelope([{"key": b"k", "value": json.dumps(p).encode()} for p in later], "posts_json", 3), 1)
+    pipes.windowed_mentions_watermark(spark, root, state)
+    late = [{"Id": 11, "CreatedAt": t0 + minute, "Text": "kafka", "User": {"Name": "a"}}]
+    _append(root, "post_log", _envelope([{"key": b"k", "value": json.dumps(p).encode()} for p in late], "posts_json", 4), 2)
+    result = pipes.windowed_mentions_watermark(spark, root, state)
+    got = {(r["window_start"].isoformat(), r["n_posts"]) for r in result.collect()}
+    # Windows of one hour sliding by 15 minutes: the first three posts fall into four
+    # windows; the late post is behind the watermark and changes nothing.
+    assert ("2025-11-13T07:15:00", 3) in got and ("2025-11-13T08:00:00", 3) in got
+    assert ("2025-11-13T13:00:00", 1) in got
+    assert all(n <= 3 for _, n in got)

@@ -2,10 +2,10 @@
 
 Posts are first cut into sessions inside (user, time bucket) groups. A group's
 local sessions are then stitched across bucket borders: consecutive local
-sessions of a user join when the gap between them is within the limit. Every
-session spans more than the gap from the next, so a user has at most
-(time span / gap) sessions and the stitching window stays small even for a user
-who writes a large share of all posts.
+sessions of a user join when the gap between them is within the limit. A user
+has at most (time span / bucket) + (time span / gap) local sessions, so the
+stitching window stays small even for a user who writes a large share of all
+posts, and the bucket bounds how many of one user's posts meet in one task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GAP_MS = 1_800_000
-BUCKET_MS = 3_600_000
+BUCKET_MS = 300_000
 
 
 def sessionize(posts: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:

@@ -109,3 +109,45 @@ def test_posts_table_upsert_is_idempotent(spark, data_root, scratch, folder):
     first = rows(analytics.land_posts_table(spark, root, out))
     assert first == rows(analytics.land_posts_table(spark, root, out))
     assert_same(analytics.land_posts_table(spark, root, out), duck(root, oracles.sql("posts_by_id")))
+
+
+def _brute_sessions(rows, gap=1_800_000):
+    out = []
+    by_user = {}
+    for u, p, ts in sorted(set(rows)):
+        by_user.setdefault(u, []).append((ts, p))
+    for u, posts_ in by_user.items():
+        posts_.sort()
+        start = prev = posts_[0][0]
+        ids = {posts_[0][1]}
+        for ts, p in posts_[1:]:
+            if ts - prev > gap:
+                out.append((u, start, prev, len(ids)))
+                start, ids = ts, set()
+            ids.add(p)
+            prev = ts
+        out.append((u, start, prev, len(ids)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("bucket_ms", [60_000, 300_000, 3_600_000, 10**12])
+def test_sessions_do_not_depend_on_the_split(spark, bucket_ms):
+    """Cutting a heavy user's posts into buckets and stitching gives the same sessions
+    as one pass over all of them. The posts are made up; gaps include the limit
+    exactly and one millisecond over it."""
+    import random
+
+    from keyflow.operators.sessions import sessionize
+
+    rnd = random.Random(3)
+    rows, pid = [], 0
+    for user in range(1, 6):
+        t = 0
+        for _ in range(400 if user == 1 else 30):
+            t += rnd.choice([0, 1, 59_000, 1_800_000, 1_800_001, 2_400_000, 600_000])
+            rows.append((user, pid, t))
+            pid += 1
+    rows.append((1, 0, 0))
+    df = spark.createDataFrame(rows, "user_id long, post_id long, ts_ms long")
+    got = sorted(tuple(r) for r in sessionize(df, bucket_ms=bucket_ms).collect())
+    assert got == _brute_sessions(rows)

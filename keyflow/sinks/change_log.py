@@ -5,6 +5,10 @@ then commits the batch. A row whose key left the result is written as a
 tombstone. Reading takes, per key, the row of the latest committed batch and drops
 tombstones; a batch that is still being written, or that failed, is never seen.
 A retried batch id replaces its earlier attempt, so it never duplicates.
+
+``compact`` writes the current state as a snapshot at the latest committed batch;
+readers then start from the newest snapshot and skip every batch it covers, which
+bounds the rows and files a read has to merge on a long-running job.
 """
 
 from __future__ import annotations
@@ -26,17 +30,36 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
         f"{root}/data/attempt={attempt}"
     )
-    spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").withColumn(
-        "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(f"{root}/_commits")
+    _commit(spark, root, batch_id, attempt, snapshot=False)
+
+
+def _commit(spark: SparkSession, root: str, batch_id: int, attempt: str, snapshot: bool) -> None:
+    spark.createDataFrame(
+        [(batch_id, attempt, snapshot)], "batch_id long, attempt string, snapshot boolean"
+    ).withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/_commits")
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    commits = spark.read.option("mergeSchema", "true").parquet(f"{root}/_commits")
+    if "snapshot" not in commits.columns:
+        commits = commits.withColumn("snapshot", F.lit(False))
+    return commits.withColumn("snapshot", F.coalesce("snapshot", F.lit(False)))
 
 
 def committed_rows(spark: SparkSession, root: str) -> DataFrame | None:
-    """All rows of committed batches (the latest attempt of each batch id)."""
+    """All rows a reader merges: the newest snapshot, if any, and the latest attempt
+    of every committed batch after it."""
     if not exists(spark, f"{root}/_commits"):
         return None
-    commits = spark.read.parquet(f"{root}/_commits")
-    latest = commits.groupBy("batch_id").agg(
+    commits = _commits(spark, root)
+    snap = commits.where("snapshot").agg(F.max("batch_id")).first()[0]
+    if snap is None:
+        live = commits
+    else:
+        live = commits.where(F.col("snapshot") & (F.col("batch_id") == snap)).unionByName(
+            commits.where(~F.col("snapshot") & (F.col("batch_id") > snap))
+        )
+    latest = live.groupBy("batch_id").agg(
         F.max_by("attempt", F.struct("committed_at", "attempt")).alias("attempt")
     )
     data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
@@ -50,10 +73,38 @@ def read_current(spark: SparkSession, root: str, key: list[str], schema: str) ->
     if rows is None:
         return spark.createDataFrame([], schema)
     cols = [c.split(" ")[0] for c in schema.split(", ")]
-    payload = [c for c in rows.columns if c not in key and c != "batch_id"]
-    latest = rows.groupBy(*key).agg(
-        F.max_by(F.struct(*payload), F.col("batch_id")).alias("_row")
-    ).select(*key, "_row.*")
+    latest = _latest(rows, key)
     if TOMBSTONE in latest.columns:
         latest = latest.where(~F.col(TOMBSTONE))
     return latest.select(*cols)
+
+
+def _latest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key the row of the highest batch id, tombstones kept."""
+    payload = [c for c in rows.columns if c not in key and c != "batch_id"]
+    return rows.groupBy(*key).agg(
+        F.max_by(F.struct(*payload, "batch_id"), F.col("batch_id")).alias("_row")
+    ).select(*key, "_row.*")
+
+
+def compact(spark: SparkSession, root: str, key: list[str], schema: str) -> int | None:
+    """Snapshot the current state at the latest committed batch; returns its id.
+
+    Safe while the writing query runs: the snapshot covers only batches committed
+    before it, and batches committed later are still read on top of it.
+    """
+    if not exists(spark, f"{root}/_commits"):
+        return None
+    last = _commits(spark, root).where(~F.col("snapshot")).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    rows = committed_rows(spark, root).where(F.col("batch_id") <= last)
+    state = _latest(rows, key).drop("batch_id")
+    if TOMBSTONE in state.columns:
+        state = state.where(~F.col(TOMBSTONE))
+    attempt = f"{last:012d}-snapshot-{uuid.uuid4().hex}"
+    state.withColumn("batch_id", F.lit(last).cast("long")).write.mode("overwrite").parquet(
+        f"{root}/data/attempt={attempt}"
+    )
+    _commit(spark, root, last, attempt, snapshot=True)
+    return last

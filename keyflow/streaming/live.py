@@ -166,3 +166,16 @@ def exactly_once_talks(spark: SparkSession, root: str, state_dir: str | None = N
     for _ in range(restarts):
         result = live_posts_per_talk(spark, root, folder)
     return result
+
+
+def compact_result_tables(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Bring the live talk result up to date, snapshot its change-log table, and
+    read the current state from the snapshot: key, talk, n_posts, label.
+
+    Run periodically on a long-lived job folder (``state_dir``) to bound what a
+    read has to merge; the running query keeps writing on top of the snapshot.
+    """
+    folder = _job_dir(spark, "live_talks", state_dir)
+    live_posts_per_talk(spark, root, folder)
+    change_log.compact(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)
+    return change_log.read_current(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)

@@ -64,3 +64,24 @@ def test_change_log_hides_failed_batches_and_replaces_retried_ones(spark, scratc
     change_log.write_batch(retry, 1, root)
     change_log.write_batch(retry, 1, root)
     assert rows(change_log.read_current(spark, root, ["k"], schema)) == [("a", 2)]
+
+
+def test_compaction_keeps_the_state_and_later_batches(spark, scratch):
+    root = f"{scratch}/compacted"
+    schema = "k string, n bigint"
+
+    def batch(rows_, i):
+        df = spark.createDataFrame(rows_, schema).withColumn(change_log.TOMBSTONE, F.col("n").isNull())
+        change_log.write_batch(df, i, root)
+
+    batch([("a", 1), ("b", 1), ("c", 1)], 0)
+    batch([("a", 2), ("c", None)], 1)
+    assert change_log.compact(spark, root, ["k"], schema) == 1
+    assert rows(change_log.read_current(spark, root, ["k"], schema)) == [("a", 2), ("b", 1)]
+    batch([("c", 5), ("b", None)], 2)
+    batch([("a", 2), ("c", None)], 1)  # a late retry of a batch the snapshot covers
+    assert rows(change_log.read_current(spark, root, ["k"], schema)) == [("a", 2), ("c", 5)]
+    assert change_log.compact(spark, root, ["k"], schema) == 2
+    assert change_log.compact(spark, root, ["k"], schema) == 2
+    assert rows(change_log.read_current(spark, root, ["k"], schema)) == [("a", 2), ("c", 5)]
+    assert change_log.committed_rows(spark, root).count() == 2

@@ -42,26 +42,42 @@ def recommend_unused(usage: DataFrame, k: int = 10, rank: int = 16, max_iter: in
                      reg: float = 0.05, alpha: float = 10.0, seed: int = 17) -> DataFrame:
     """Top ``k`` items per user that the user has not used, by implicit ALS.
 
-    ``usage`` has user, item and n (a count). Asking ALS for k plus the largest
-    number of items any user has used makes the exclusion exact: each user's k best
-    unused items are among that many best items overall.
+    ``usage`` has user, item and n (a count). Each user is first asked for ``2k``
+    items; users left with fewer than ``k`` unused ones (they used many of their
+    best items) are asked again for four times as many, until every user has
+    ``k`` unused items or has been scored against every item. The result is exact,
+    and no user is scored against all items unless their usage requires it.
     """
     users = StringIndexer(inputCol="user", outputCol="u").fit(usage)
     items = StringIndexer(inputCol="item", outputCol="i").fit(usage)
     data = items.transform(users.transform(usage)).select(
         F.col("u").cast("int"), F.col("i").cast("int"), F.col("n").cast("float"), "user", "item"
-    )
+    ).checkpoint()
     als = ALS(userCol="u", itemCol="i", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=max_iter,
               regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(data)
-    most_used = data.groupBy("u").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + most_used).select("u", F.explode("recommendations").alias("r"))
-    recs = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
-    unused = recs.join(data.select("u", "i"), ["u", "i"], "left_anti")
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
-    top = unused.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    n_items = len(items.labels)
+    used = data.select("u", "i")
+    pending = data.select("u").distinct()
+    n = min(2 * k, n_items)
+    found = None
+    while True:
+        recs = model.recommendForUserSubset(pending, n).select("u", F.explode("recommendations").alias("r"))
+        unused = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")).join(
+            used, ["u", "i"], "left_anti"
+        )
+        w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("i"))
+        top = unused.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint()
+        counts = top.groupBy("u").agg(F.count(F.lit(1)).alias("c"))
+        done = counts.where(F.col("c") >= k).select("u") if n < n_items else pending
+        kept = top.join(done, "u", "left_semi")
+        found = kept if found is None else found.unionByName(kept)
+        pending = pending.join(done, "u", "left_anti").checkpoint()
+        if n >= n_items or pending.isEmpty():
+            break
+        n = min(4 * n, n_items)
     user_names = data.select("u", "user").distinct()
     item_names = data.select("i", "item").distinct()
-    return top.join(user_names, "u").join(item_names, "i").select(
+    return found.join(user_names, "u").join(item_names, "i").select(
         "user", "item", F.col("score").cast("double"), F.col("rank").cast("int")
     )

@@ -113,3 +113,24 @@ def test_recommendations_exclude_used_tags(spark, data_root):
     for r in rows:
         per_user.setdefault(r["user_name"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 5 for v in per_user.values())
+
+
+def test_recommendations_widen_for_heavy_users(spark):
+    """A user who has used nearly every item still gets every item left unused,
+    found by widening requests; every user is covered and nothing used is
+    recommended. Usage counts are made up."""
+    from pyspark.ml.recommendation import ALS
+    from pyspark.sql import functions as F
+
+    from keyflow.operators.learning import recommend_unused
+
+    rows = [("heavy", f"t{i}", 3) for i in range(28)]
+    rows += [(f"u{j}", f"t{(j * 7 + i) % 30}", 1 + i % 2) for j in range(12) for i in range(4)]
+    usage = spark.createDataFrame(rows, "user string, item string, n long")
+    got = {(r["user"], r["item"], r["rank"]) for r in recommend_unused(usage, 3).collect()}
+    users = {r[0] for r in rows}
+    assert {u for u, _, _ in got} == users
+    heavy = sorted((r for r in got if r[0] == "heavy"), key=lambda r: r[2])
+    assert {r[1] for r in heavy} <= {"t28", "t29"} and len(heavy) == 2
+    used = {(u, t) for u, t, _ in rows}
+    assert not any((u, t) in used for u, t, _ in got)

@@ -21,3 +21,13 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` in one file-system rename (atomic for a folder on
+    HDFS and local disks); False when ``dst`` already exists."""
+    fs, hsrc = _fs(spark, src)
+    _, hdst = _fs(spark, dst)
+    if fs.exists(hdst):
+        return False
+    return bool(fs.rename(hsrc, hdst))

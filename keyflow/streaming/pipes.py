@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from keyflow.functions.posts import hour_key, with_defaults, with_posts
 from keyflow.operators.posts import keyword_filter
 from keyflow.session import run_dir, use_utc
 from keyflow.sinks import change_log, versioned
-from keyflow.sinks.files import exists
+from keyflow.sinks.files import exists, rename
 from keyflow.sources.topics import stream_table
 from keyflow.streaming import live
 from keyflow.streaming.runner import run_into_table, use_rocksdb
@@ -120,10 +121,12 @@ def stream_fan_out(spark: SparkSession, root: str, state_dir: str | None = None,
                    num_rows: int = 20) -> DataFrame:
     """Decode the post stream once and feed a console print and the three results.
 
-    The first query decodes each micro-batch once, prints it and appends the
-    decoded posts to a table through the exactly-once file sink; the mention,
-    hashtag and talk queries stream from that table without decoding again.
-    Returns one row per output with its current number of rows.
+    The first query decodes each micro-batch once, prints it and publishes the
+    decoded posts as one folder per batch: written under a hidden staging folder,
+    then renamed into place in one step, and skipped when a retried batch finds
+    it already there. The mention, hashtag and talk queries stream from that
+    table without decoding again, and see each batch whole and once. Returns one
+    row per output with its current number of rows.
     """
     use_utc(spark)
     folder = state_dir or run_dir(spark, "fan_out")
@@ -132,9 +135,14 @@ def stream_fan_out(spark: SparkSession, root: str, state_dir: str | None = None,
     decoded = with_posts(raw)
 
     def decode_once(batch: DataFrame, batch_id: int) -> None:
+        final = f"{decoded_dir}/batch_id={batch_id}"
+        if exists(spark, final):
+            return
         batch.persist()
         printable_posts(batch).show(num_rows, truncate=False)
-        batch.write.mode("overwrite").parquet(f"{decoded_dir}/batch_id={batch_id}")
+        staging = f"{decoded_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(staging)
+        rename(spark, staging, final)
         batch.unpersist()
 
     q = (decoded.writeStream.foreachBatch(decode_once)

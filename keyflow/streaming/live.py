@@ -179,3 +179,40 @@ def compact_result_tables(spark: SparkSession, root: str, state_dir: str | None
     live_posts_per_talk(spark, root, folder)
     change_log.compact(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)
     return change_log.read_current(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)
+
+
+def _live_streams(spark: SparkSession, root: str) -> dict:
+    return {
+        "mentions": (lambda: mentions_stream(stream_posts(spark, root)), ["user_name"], MENTIONS_SCHEMA),
+        "hashtags": (lambda: hashtags_stream(stream_posts(spark, root)), ["user_name"], HASHTAGS_SCHEMA),
+        "hourly": (lambda: hourly_mentions_stream(stream_posts(spark, root)), ["hour_key"], HOURLY_SCHEMA),
+        "talks": (lambda: talks_stream(stream_posts(spark, root), stream_table(spark, root, "schedule_log")),
+                  ["key"], TALKS_SCHEMA),
+        "schedule": (lambda: schedule_stream(stream_table(spark, root, "schedule_log")), ["key"],
+                     SCHEDULE_SCHEMA),
+    }
+
+
+def start_live(spark: SparkSession, root: str, result: str, state_dir: str,
+               every: str = "10 seconds"):
+    """Start a live job that keeps running: ``result`` is one of mentions,
+    hashtags, hourly, talks or schedule. Returns the running query; read the
+    result at any time with ``read_live``."""
+    from keyflow.streaming.runner import use_rocksdb
+
+    build, _, _ = _live_streams(spark, root)[result]
+    use_rocksdb(spark)
+    return (
+        build().writeStream.outputMode("update")
+        .foreachBatch(lambda b, i: change_log.write_batch(b, i, f"{state_dir}/result"))
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(processingTime=every)
+        .queryName(f"live_{result}")
+        .start()
+    )
+
+
+def read_live(spark: SparkSession, root: str, result: str, state_dir: str) -> DataFrame:
+    """The current rows of a live result, as of its last finished micro-batch."""
+    _, key, schema = _live_streams(spark, root)[result]
+    return change_log.read_current(spark, f"{state_dir}/result", key, schema)

@@ -171,3 +171,23 @@ def test_watermark_windows_count_and_drop_late_posts(spark, scratch):
     assert ("2025-11-13T07:15:00", 3) in got and ("2025-11-13T08:00:00", 3) in got
     assert ("2025-11-13T13:00:00", 1) in got
     assert all(n <= 3 for _, n in got)
+
+
+def test_live_result_is_readable_while_the_job_runs(spark, data_root, scratch):
+    src = f"{data_root}/sf0.01"
+    root, state = f"{scratch}/topics", f"{scratch}/running"
+    chunks = _split_table(src, root, "post_log", 2)
+    sched = _split_table(src, root, "schedule_log", 1)
+    _append(root, "post_log", chunks[0], 0)
+    _append(root, "schedule_log", sched[0], 0)
+    query = live.start_live(spark, root, "talks", state, every="1 second")
+    try:
+        query.processAllAvailable()
+        partial = rows(live.read_live(spark, root, "talks", state))
+        _append(root, "post_log", chunks[1], 1)
+        query.processAllAvailable()
+        final = rows(live.read_live(spark, root, "talks", state))
+    finally:
+        query.stop()
+    assert final == rows(posts.posts_per_talk(spark, src, "bdxio"))
+    assert partial != final

@@ -16,13 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run."""
-    fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst`` in one file-system rename (atomic for a folder on
     HDFS and local disks); False when ``dst`` already exists."""

@@ -117,3 +117,22 @@ def test_envelope_round_trip_law(spark, data_root, folder):
             assert r["year"] == int.from_bytes(t["key"], "big", signed=True)
         if t["value"] is not None:
             assert bytes(r["value_bytes"]) == t["value"]
+
+
+@pytest.mark.parametrize("job", [enrolment.enrolment_ingest, enrolment.atomic_sink, enrolment.keyed_sink],
+                         ids=["ingest", "atomic", "keyed"])
+def test_published_enrolments_equal_the_good_lines(spark, data_root, job):
+    root = f"{data_root}/sf0.01"
+    table = pq.read_table(f"{root}/enrolment_csv.parquet").to_pylist()
+    want = {}
+    for r in table:
+        if r["line_number"] != 1:
+            e = expected_enrolment(r["line"])
+            if e is not None:
+                want[(r["source_file"], r["line_number"])] = e
+    got = job(spark, root).collect()
+    assert len(got) == len(want)
+    for r in got:
+        e = want[(r["source_file"], r["line_number"])]
+        assert json.loads(r["value"]) == e
+        assert bytes(r["key"]) == e["year"].to_bytes(4, "big", signed=True)

@@ -45,3 +45,13 @@ def test_listing_positions_use_one_row_per_partition(spark, data_root, job):
 def test_scan_reads_only_the_value_column(spark, data_root):
     plan = _plan(posts.mentions_per_user(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_scale_settings_fill_only_unset_keys(spark):
+    from keyflow.session import configure_for_scale
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    applied = configure_for_scale(spark)
+    assert "spark.sql.files.maxPartitionBytes" not in applied
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+    spark.conf.set("spark.sql.shuffle.partitions", "8")

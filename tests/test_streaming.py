@@ -191,3 +191,41 @@ def test_live_result_is_readable_while_the_job_runs(spark, data_root, scratch):
         query.stop()
     assert final == rows(posts.posts_per_talk(spark, src, "bdxio"))
     assert partial != final
+
+
+def test_live_job_failing_mid_batch_recovers_exactly_once(spark, data_root, scratch, monkeypatch):
+    """A micro-batch that dies after writing part of its rows, before its commit,
+    is invisible; the restarted job redoes it and the result equals batch."""
+    from pyspark.sql import functions as F
+
+    from keyflow.sinks import change_log
+
+    src = f"{data_root}/sf0.01"
+    root, state = f"{scratch}/topics", f"{scratch}/talks"
+    posts_chunks = _split_table(src, root, "post_log", 2)
+    sched = _split_table(src, root, "schedule_log", 1)
+    _append(root, "schedule_log", sched[0], 0)
+    _append(root, "post_log", posts_chunks[0], 0)
+    live.live_posts_per_talk(spark, root, state)
+
+    original = change_log.write_batch
+    failed = []
+
+    def flaky(batch, batch_id, result_root):
+        if batch_id >= 1 and not failed:
+            failed.append(batch_id)
+            batch.limit(3).withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
+                f"{result_root}/data/attempt={batch_id:012d}-partial"
+            )
+            raise RuntimeError("injected failure")  # made up for the test
+        return original(batch, batch_id, result_root)
+
+    monkeypatch.setattr(change_log, "write_batch", flaky)
+    _append(root, "post_log", posts_chunks[1], 1)
+    with pytest.raises(Exception):
+        live.live_posts_per_talk(spark, root, state)
+    assert failed
+    after_failure = rows(live.read_talk_view(spark, state))
+    result = live.live_posts_per_talk(spark, root, state)
+    assert rows(result) == rows(posts.posts_per_talk(spark, src, "bdxio"))
+    assert after_failure != rows(result)

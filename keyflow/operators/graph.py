@@ -1,9 +1,10 @@
 """Iterative graph algorithms as DataFrame joins and aggregates.
 
 Every iteration is a join of an edge table with the current vertex values and a
-grouped aggregate. The vertex table is checkpointed to the shared checkpoint
-folder each iteration, which cuts the lineage and lets a job that loses an
-executor resume from the last iteration instead of recomputing all of them.
+grouped aggregate. Each iteration's vertex table is cached, and every
+``CHECKPOINT_EVERY`` iterations it is checkpointed to the shared checkpoint
+folder, which cuts the lineage: a job that loses an executor recomputes at most
+that many iterations instead of all of them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,15 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+CHECKPOINT_EVERY = 5
+
+
+def _keep(df: DataFrame, iteration: int) -> DataFrame:
+    """Cache an iteration's result; checkpoint it every few iterations."""
+    if iteration % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
+        return df.checkpoint()
+    return df.persist()
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300
@@ -48,11 +58,13 @@ def pagerank(
         new = ranks.select("id", "out_degree", F.col("rank").alias("old")).join(contrib, "id", "left").select(
             "id", "out_degree", "old",
             (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-        ).checkpoint()
+        )
+        new = _keep(new, i)
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
+        ranks.unpersist()
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         log.info("pagerank iteration %d: L1 change %.3g", i + 1, stats["delta"])
@@ -79,8 +91,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         new = labels.join(offered, "id", "left").select(
             "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce("offer", "label") < F.col("label")).alias("changed"),
-        ).checkpoint()
+        )
+        new = _keep(new, i)
         changed = new.where("changed").count()
+        labels.unpersist()
         labels = new.drop("changed")
         log.info("components round %d: %d labels changed", i + 1, changed)
         if changed == 0:

@@ -119,7 +119,6 @@ def test_recommendations_widen_for_heavy_users(spark):
     """A user who has used nearly every item still gets every item left unused,
     found by widening requests; every user is covered and nothing used is
     recommended. Usage counts are made up."""
-    from pyspark.ml.recommendation import ALS
     from pyspark.sql import functions as F
 
     from keyflow.operators.learning import recommend_unused

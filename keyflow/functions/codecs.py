@@ -39,11 +39,3 @@ def bytes_to_int(key: Column | str) -> Column:
     unsigned = F.conv(F.hex(k), 16, 10).cast("long")
     signed = F.when(unsigned >= F.lit(2147483648), unsigned - F.lit(4294967296)).otherwise(unsigned)
     return F.when(F.octet_length(k) == 4, signed.cast("int"))
-
-
-def utf8_text(value: Column | str) -> Column:
-    return _col(value).cast("string")
-
-
-def utf8_bytes(text: Column | str) -> Column:
-    return _col(text).cast("binary")

@@ -75,10 +75,6 @@ def contains_keyword(text: Column | str, keyword: str) -> Column:
     return F.coalesce(F.lower(text).contains(keyword.lower()), F.lit(False))
 
 
-def millis_to_timestamp(ms: Column | str) -> Column:
-    ms = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(ms)
-
 
 def _with_defaults_user(user: Column) -> Column:
     fields = []
@@ -119,17 +115,3 @@ def with_defaults(post: Column) -> Column:
             c = F.coalesce(c, F.lit(False))
         fields.append(c.alias(f.name))
     return F.when(post.isNull(), F.lit(None)).otherwise(F.struct(*fields))
-
-
-def tag_texts(post: Column) -> Column:
-    """The non-null hashtag entity texts of a post, in list order."""
-    return F.filter(
-        F.transform(F.coalesce(post["HashtagEntities"], F.array().cast("array<struct<Text:string,Start:int,End:int>>")),
-                    lambda h: h["Text"]),
-        lambda t: t.isNotNull(),
-    )
-
-
-def distinct_tags(post: Column) -> Column:
-    """The distinct non-null hashtag texts of one post."""
-    return F.array_distinct(tag_texts(post))

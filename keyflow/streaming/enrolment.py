@@ -75,7 +75,8 @@ def consume_batch(batch: DataFrame, batch_id: int, folder: str, positions: DataF
         "committed_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{folder}/_commits")
     n = written.where(F.col("status") == "decoded").count()
-    log.info("batch %d: %d records decoded", batch_id, n)
+    total = decoded_records(spark, folder).count()
+    log.info("batch %d: %d records decoded, %d in total", batch_id, n, total)
     resolved.unpersist()
     batch.unpersist()
 

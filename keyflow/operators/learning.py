@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def language_classifier(train: DataFrame, test: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def language_classifier(train: DataFrame, test: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Multinomial naive Bayes over TF-IDF of words and word pairs of the text.
 
     ``train`` and ``test`` have post_id, text and lang. Returns post_id, lang,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -23,8 +25,6 @@ def language_classifier(train: DataFrame, test: DataFrame, num_features: int = 1
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=num_features)
     tf_pairs = HashingTF(inputCol="pairs", outputCol="tf_pairs", numFeatures=num_features)
-    from pyspark.ml.feature import VectorAssembler
-
     assemble = VectorAssembler(inputCols=["tf_words", "tf_pairs"], outputCol="tf")
     idf = IDF(inputCol="tf", outputCol="features")
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5)

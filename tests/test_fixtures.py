@@ -225,3 +225,38 @@ def test_envelope_round_trip_and_keyed_sink_laws(spark, scratch):
     part_of_key = {}
     for r in out:
         assert part_of_key.setdefault(bytes(r["key"]), r["partition"]) == r["partition"]
+
+
+def test_console_lines_split_at_the_first_separator(spark, scratch):
+    import pyarrow as pa
+
+    from keyflow.plans import console
+
+    # Made-up console files: schedule lines key:title and post backups key&JSON.
+    rows = [
+        ("console/schedule-0.txt", 1, "1000:Talk: part 2"),
+        ("console/schedule-0.txt", 2, "no separator"),
+        ("console/schedule-0.txt", 3, ""),
+        ("console/schedule-0.txt", 4, " 2000: padded "),
+        ("console/posts-backup-000.txt", 1, '{"Id": 1}&{"Text": "Q&A"}'),
+        ("console/posts-backup-000.txt", 2, '{"Id": 2}&{"Text": "cut'),
+        ("console/other.txt", 1, "a:b"),
+    ]
+    write(scratch, "console_files", pa.table({
+        "source_file": [r[0] for r in rows], "line_number": pa.array([r[1] for r in rows], pa.int64()),
+        "line": [r[2] for r in rows],
+    }))
+    got = {(r["source_file"], r["line_number"]): (r["key"], r["value"])
+           for r in console.keyed_text_scan(spark, scratch).collect()}
+    assert got == {
+        ("console/schedule-0.txt", 1): ("1000", "Talk: part 2"),
+        ("console/schedule-0.txt", 2): (None, "no separator"),
+        ("console/schedule-0.txt", 3): (None, ""),
+        ("console/schedule-0.txt", 4): (" 2000", " padded "),
+        ("console/posts-backup-000.txt", 1): ('{"Id": 1}', '{"Text": "Q&A"}'),
+        ("console/posts-backup-000.txt", 2): ('{"Id": 2}', '{"Text": "cut'),
+    }
+    published = console.publish_schedule_file(spark, scratch).orderBy("seq").collect()
+    assert [(r["key"], r["value"], r["seq"]) for r in published] == [("1000", "Talk: part 2", 1), (" 2000", " padded ", 2)]
+    backup = console.publish_post_backup(spark, scratch).orderBy("seq").collect()
+    assert [r["value"] for r in backup] == ['{"Text": "Q&A"}', '{"Text": "cut']

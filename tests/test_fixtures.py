@@ -260,3 +260,13 @@ def test_console_lines_split_at_the_first_separator(spark, scratch):
     assert [(r["key"], r["value"], r["seq"]) for r in published] == [("1000", "Talk: part 2", 1), (" 2000", " padded ", 2)]
     backup = console.publish_post_backup(spark, scratch).orderBy("seq").collect()
     assert [r["value"] for r in backup] == ['{"Text": "Q&A"}', '{"Text": "cut']
+
+
+def test_topic_records_round_trip(spark, scratch):
+    from keyflow.streaming import pipes
+
+    write(scratch, "schedule_log", envelope([(b"key", v) for v in (b"a", b"b", b"c")], "talk_schedule"))
+    assert [tuple(r) for r in posts.changelog(spark, scratch).collect()] == [("key", "c")]
+    write(scratch, "post_log", envelope([(None, v) for v in (b"a", b"b", b"c", b"d", b"e")], "posts_json"))
+    copied = pipes.stream_scan(spark, scratch, f"{scratch}/scan")
+    assert sorted(bytes(r["value"]) for r in copied.collect()) == [b"a", b"b", b"c", b"d", b"e"]

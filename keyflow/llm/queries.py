@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import license_scan, url_filter
+from keyflow.llm import license_scan, quality_rules, secret_scan, url_filter
 
 URL_RULES = [
     ("net", "/", "block"),
@@ -31,3 +33,32 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
         F.array_join(names, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's secrets: how many of each fixed kind, a digest of their places, and all places."""
+    found = secret_scan.scan_secrets(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+
+    def listed(*kinds: str) -> Column:
+        spans = F.flatten(F.array(*[
+            F.transform(kind, _place(order, kind)) for order, kind in enumerate(kinds)
+        ]))
+        return F.array_join(F.transform(F.sort_array(spans), lambda s: s["said"]), ",")
+
+    kinds = ["assign", "access", "hex"]
+    return found.select(
+        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(*kinds), 256).alias("base_sha256"), listed(*kinds, "random").alias("spans"),
+    )
+
+
+def _place(order: int, kind: str) -> Callable[[Column], Column]:
+    return lambda span: F.struct(
+        span["start"].alias("start"), F.lit(order).alias("order"),
+        F.concat_ws(":", F.lit(kind), span["start"], span["end"]).alias("said"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality measures and whether the rules keep it."""
+    return quality_rules.judge_quality(spark.read.parquet(f"{root}/documents.parquet"))

@@ -73,30 +73,30 @@ def pagerank(
     return ranks.join(graph.select("id", "in_degree"), "id").select("id", "rank", "in_degree", "out_degree")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes. ``edges`` holds
-    undirected ``src``, ``dst`` pairs. Returns id, component.
+    Each round every node takes the smallest label among itself and its neighbours, and
+    then the label of that label, so that long chains shorten quickly, until no label
+    changes. ``edges`` holds undirected ``src``, ``dst`` pairs. Returns id, component.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for i in range(max_iter):
+    changed, rounds = 1, 0
+    while changed:
         offered = both.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy(
             F.col("dst").alias("id")
         ).agg(F.min("label").alias("offer"))
-        new = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("changed"),
-        )
-        new = _keep(new, i)
-        changed = new.where("changed").count()
-        labels.unpersist()
-        labels = new.drop("changed")
-        log.info("components round %d: %d labels changed", i + 1, changed)
-        if changed == 0:
-            break
+        nearer = labels.join(offered, "id", "left").select(
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        ).checkpoint()
+        jump = nearer.select(F.col("id").alias("label"), F.col("label").alias("further"))
+        new = nearer.join(jump, "label", "left").select(
+            "id", "old", F.least("label", F.coalesce("further", "label")).alias("label")
+        ).checkpoint()
+        changed, rounds = new.where(F.col("old") != F.col("label")).count(), rounds + 1
+        labels = new.drop("old")
+        log.info("components round %d: %d labels changed", rounds, changed)
     return labels.select("id", F.col("label").alias("component"))

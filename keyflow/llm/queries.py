@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import license_scan, quality_rules, secret_scan, url_filter
+from keyflow.llm import (
+    decontaminate, language_id, license_scan, mixing, near_duplicates, quality_rules, resample, secret_scan, url_filter,
+)
 
 URL_RULES = [
     ("net", "/", "block"),
@@ -41,13 +43,13 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     def listed(*kinds: str) -> Column:
         spans = F.flatten(F.array(*[
-            F.transform(kind, _place(order, kind)) for order, kind in enumerate(kinds)
+            F.transform(f"secrets.{kind}", _place(order, kind)) for order, kind in enumerate(kinds)
         ]))
         return F.array_join(F.transform(F.sort_array(spans), lambda s: s["said"]), ",")
 
     kinds = ["assign", "access", "hex"]
     return found.select(
-        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
+        "doc_id", *[F.size(f"secrets.{kind}").cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(*kinds), 256).alias("base_sha256"), listed(*kinds, "random").alias("spans"),
     )
 
@@ -62,3 +64,39 @@ def _place(order: int, kind: str) -> Callable[[Column], Column]:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality measures and whether the rules keep it."""
     return quality_rules.judge_quality(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def good_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Which labelled documents are of good quality and not toxic."""
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    return spark.read.parquet(f"{root}/labels.parquet").select("doc_id", good.alias("good"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's importance weight and whether it is in the sample that resembles good ones."""
+    return resample.resample(spark.read.parquet(f"{root}/documents.parquet"), good_examples(spark, root))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that stands in a document, with the share of it found there."""
+    return decontaminate.find_items(
+        spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents is held out from learning."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    trees = language_id.learn(docs.where(~held_out).select("text", F.col("lang").alias("language")))
+    return language_id.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies, by two-word shingles."""
+    return near_duplicates.near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), size=2)
+
+
+def document_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to use every document so that small languages get a larger share of all words."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")))

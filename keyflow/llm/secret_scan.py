@@ -114,15 +114,15 @@ def ruled_out(bins: list[tuple[int, int, int]], false_rate: float) -> dict[int,
     return cuts
 
 
-def scan_secrets(docs: DataFrame, id_col: str = "doc_id", false_rate: float = 0.05) -> DataFrame:
-    """Add to every document ``assign``, ``access``, ``hex`` and ``random``, arrays of (start, end, token).
+def scan_secrets(docs: DataFrame, column: str = "secrets", false_rate: float = 0.05) -> DataFrame:
+    """Add to every document a struct of ``assign``, ``access``, ``hex`` and ``random``, arrays of (start, end, token).
 
     The first three match fixed patterns. ``random`` holds other strings of 20 or more
     base64 letters that pass for random: every such string in the corpus is tested, and
     Benjamini and Hochberg's procedure, run for each length class by itself because long
     strings are easier to tell apart, rules out ordinary text while at most ``false_rate`` of
     what it rules out is random. Positions are code points from 0, ends exclusive.
-    A null or empty text has no spans. All columns and rows of ``docs`` stay.
+    A null or empty text has no spans. All rows and other columns of ``docs`` stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     candidates = match_spans(text, f"{CANDIDATE[:-1]}{{{LEAST_CANDIDATE}}}", CANDIDATE, 0, LEAST_CANDIDATE)
@@ -137,7 +137,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", false_rate: float = 0.
         return _bin(span["token"]) < cut
 
     fixed = {kind: match_spans(text, *rest) for kind, *rest in KINDS}
-    return docs.withColumns(fixed | {"random": F.filter(candidates, random)})
+    return docs.withColumn(column, F.struct(*[
+        spans.alias(kind) for kind, spans in (fixed | {"random": F.filter(candidates, random)}).items()]))
 
 
 def remove_secrets(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

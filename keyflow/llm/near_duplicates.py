@@ -139,8 +139,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     Documents are linked if their sets of ``size``-word shingles share ``similarity`` of their union, and
     a group is all that links connect. Equal sets are one class from the start. Signatures of
     32 MinHash values are joined on chunk keys that no pair within the distance limit can miss.
-    In each key the class with the smallest id leads: every class is compared in full with its
-    nearest leader. Only where a key still spans several groups are the classes outside its largest
+    In each key the class that shares most keys with others leads, as it is near the middle of
+    its group: every class is compared in full with its nearest leader. Only where a key still spans several groups are the classes outside its largest
     group compared with the others, by an exact prefix-filter join. So no group is expanded into pairs.
 
     Returns the id column, ``n_shingles``, ``component_id`` and ``kept``. A null or empty text has no
@@ -154,10 +154,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     classes = linkable.groupBy("same", "n").agg(F.min("id").alias("id"), F.first("signature").alias("signature")).checkpoint()
 
     keys = classes.select("id", F.explode(chunk_keys("signature")).alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").checkpoint()
-    shared = keys.join(leaders.select("key", "leader"), "key").checkpoint()
+    sizes = keys.groupBy("key").count().where("count > 1").checkpoint()
+    shared = keys.join(sizes, "key").checkpoint()
+    central = shared.groupBy("id").agg(F.sum("count").alias("weight"))
+    leaders = shared.join(central, "id").groupBy("key").agg(
+        F.max(F.struct("weight", "id"))["id"].alias("leader")).checkpoint()
+    led = shared.join(leaders, "key")
     near = (
-        shared.where("id != leader").select("id", "leader").distinct()
+        led.where("id != leader").select("id", "leader").distinct()
         .join(classes.select("id", F.col("signature").alias("mine")), "id")
         .join(classes.select(F.col("id").alias("leader"), F.col("signature").alias("theirs")), "leader")
         .withColumn("distance", _distance("mine", "theirs")).where(F.col("distance") <= DISTANCE)

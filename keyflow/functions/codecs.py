@@ -20,7 +20,7 @@ def millis_key_to_datetime(key: Column | str) -> Column:
     toward zero. Anything else, or a value beyond year 9999, gives null.
     """
     key = _col(key)
-    ms = F.when(key.rlike(r"^[+-]?[0-9]+$"), key.try_cast("long"))
+    ms = F.when(key.rlike(r"^[+-]?[0-9]+\z"), key.try_cast("long"))
     in_range = F.abs(ms) <= F.lit(_MAX_SECONDS * 1000 + 999)
     # Exact: ms - ms % 1000 is a multiple of 1000 well inside double precision here.
     seconds = ((ms - ms % 1000) / 1000).cast("long")

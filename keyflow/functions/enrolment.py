@@ -14,9 +14,9 @@ from keyflow.schemas import ENROLMENT_FIELDS, ENROLMENT_NAMES
 
 SEPARATOR = ";"
 N_FIELDS = 21
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number with an optional exponent; no blanks, no grouping commas.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 STRING_FIELDS = [n for n, t in ENROLMENT_FIELDS if t.typeName() == "string"]
 INT_FIELDS = ["year", "studentCount"]

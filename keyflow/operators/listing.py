@@ -17,7 +17,7 @@ def list_user_counts(counts: DataFrame, count: int | None = None) -> DataFrame:
     """First ``count`` authors by name, then ordered by n_posts ascending."""
     kept = first_n(counts, [F.col("user_name")], count)
     return global_position(kept, [F.col("n_posts"), F.col("user_name")]).select(
-        "position", "user_name", "n_posts"
+        F.col("position").cast("int"), "user_name", "n_posts"
     )
 
 
@@ -25,7 +25,7 @@ def list_user_hashtags(sets: DataFrame, count: int | None = None) -> DataFrame:
     """First ``count`` authors by name, then ordered by set size descending."""
     kept = first_n(sets, [F.col("user_name")], count)
     return global_position(kept, [F.col("n_hashtags").desc(), F.col("user_name")]).select(
-        "position", "user_name", "hashtags", "n_hashtags"
+        F.col("position").cast("int"), "user_name", "hashtags", "n_hashtags"
     )
 
 

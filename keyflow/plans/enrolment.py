@@ -124,7 +124,7 @@ def enrolment_ingest(spark: SparkSession, root: str, n_partitions: int = 12, out
         F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")).alias("status"),
     )
     parsed.write.mode("overwrite").partitionBy("status").parquet(f"{out}/parsed")
-    table = spark.read.parquet(f"{out}/parsed")
+    table = spark.read.schema(parsed.schema).parquet(f"{out}/parsed")
     good = table.where(F.col("status") == "good").select(
         "source_file", "line_number", "key", F.col("value").cast("binary").alias("value")
     )
@@ -168,16 +168,15 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def _decode_and_log(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
-    """Decode once, write decoded and skipped records apart, log the skipped ones
-    with their position and the decoded count, and return the decoded rows."""
+    """Decode once, write decoded and skipped records apart, log where the skipped
+    ones are listed and the counts, and return the decoded rows."""
     decoded = decode_records(records).withColumn(
         "status", F.when(F.col("skip_reason").isNull(), F.lit("decoded")).otherwise(F.lit("skipped"))
     )
     decoded.write.mode("overwrite").partitionBy("status").parquet(out)
-    table = spark.read.parquet(out)
-    skipped = table.where(F.col("status") == "skipped")
-    for r in skipped.select(*ENVELOPE, "skip_reason").limit(1000).toLocalIterator():
-        log.warning("skipped %s/%s@%s: %s", r.topic, r.partition, r.offset, r.skip_reason)
+    table = spark.read.schema(decoded.schema).parquet(out)
+    skipped = table.where(F.col("status") == "skipped").count()
+    log.warning("skipped %d records; %s/status=skipped lists each with its position and reason", skipped, out)
     good = table.where(F.col("status") == "decoded")
     log.info("decoded %d enrolment records", good.count())
     return good.select(*ENVELOPE, *ENROLMENT_NAMES)

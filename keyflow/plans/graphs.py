@@ -46,7 +46,7 @@ def hashtag_communities(spark: SparkSession, root: str) -> DataFrame:
     # Linking each tag of a post to the post's smallest tag connects the same
     # components as linking every pair, with one edge per tag instead of a pair.
     edges = tags.where(F.size("tags") > 1).select(
-        F.col("tags")[0].alias("src"), F.explode(F.slice("tags", 2, 1_000_000)).alias("dst")
+        F.col("tags")[0].alias("src"), F.explode(F.slice("tags", 2, F.size("tags"))).alias("dst")
     ).distinct()
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("community_size"))

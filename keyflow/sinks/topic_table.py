@@ -43,4 +43,4 @@ def append_records(
     rows = assign_offsets(assign_partitions(df, n_partitions), order, base)
     rows = rows.withColumn("topic", F.lit(topic)).withColumn("timestamp", F.current_timestamp())
     rows.write.mode("append").partitionBy("partition").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -64,9 +64,9 @@ def consume_batch(batch: DataFrame, batch_id: int, folder: str, positions: DataF
         "status", F.when(F.col("skip_reason").isNull(), F.lit("decoded")).otherwise(F.lit("skipped"))
     )
     decoded.write.mode("overwrite").partitionBy("status").parquet(f"{folder}/records/batch_id={batch_id}")
-    written = spark.read.parquet(f"{folder}/records/batch_id={batch_id}")
-    for r in written.where(F.col("status") == "skipped").select(*ENVELOPE, "skip_reason").limit(1000).toLocalIterator():
-        log.warning("skipped %s/%s@%s: %s", r.topic, r.partition, r.offset, r.skip_reason)
+    written = spark.read.schema(decoded.schema).parquet(f"{folder}/records/batch_id={batch_id}")
+    log.warning("skipped %d records; %s/records/batch_id=%d/status=skipped lists each with its position and reason",
+                written.where(F.col("status") == "skipped").count(), folder, batch_id)
     # The group's new positions: one past the last record it read per partition.
     records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).withColumn(
         "committed_at", F.current_timestamp()

@@ -74,11 +74,11 @@ def learn(labelled: DataFrame, sample: int = 4000, contexts: int = 16_384) -> Co
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     counts = (
         chosen.select("language", "text").mapInArrow(_count, "language string, gram long, n long")
-        .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()  # bounded by the sample
+        .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()  # bounded by the sample
     )
-    languages = sorted(counts["language"].unique())
-    grams, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
-    own = counts["language"].map({name: i for i, name in enumerate(languages)}).to_numpy(np.int64)
+    languages, own = np.unique(counts["language"].to_numpy().astype(str), return_inverse=True)
+    languages = languages.tolist()
+    grams, n = counts["gram"].to_numpy(), counts["n"].to_numpy().astype(np.float64)
     byte = grams & 255
     one, two, three = (grams >> 8) & 255, (grams >> 8) & 0xFFFF, grams >> 8
 
@@ -117,7 +117,7 @@ def learn(labelled: DataFrame, sample: int = 4000, contexts: int = 16_384) -> Co
             middle = after(two, pairs, first[pairs & 255], mine)
             bits[256:256 + len(pairs), :, i] = middle
             bits[256 + len(pairs):, :, i] = after(three, triples, middle[np.searchsorted(pairs, triples & 0xFFFF)], mine)
-    return ContextTrees(languages, second, third, bits.reshape(-1, len(languages)))
+    return ContextTrees(languages, second, third, bits.reshape(len(bits) * 256, len(languages)))
 
 
 def identify(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_id") -> DataFrame:

@@ -120,8 +120,8 @@ def remaining_pairs(contested: DataFrame, texts: DataFrame, size: int, similarit
     held = texts.join(contested, "id")
     counts = np.zeros(_SKETCH, np.int64)
     tally = held.select("text").mapInArrow(functools.partial(_tally, size), "bucket long, n long")
-    tally = tally.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()  # a row for each bucket at most
-    counts[tally["bucket"].to_numpy(np.int64)] = tally["n"].to_numpy(np.int64)
+    tally = tally.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # a row for each bucket at most
+    counts[tally["bucket"].to_numpy()] = tally["n"].to_numpy()
     kind = texts.schema["id"].dataType.simpleString()
     prefix = held.select("id", "label", "minor", "text").mapInArrow(
         functools.partial(_prefixes, size, similarity, counts),

@@ -30,7 +30,7 @@ def log_ratios(docs: DataFrame, examples: DataFrame, id_col: str, most: int) ->
     of a partition. The ratio is drawn towards 1 where few examples are expected.
     """
     chosen = examples.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col)).limit(most)
-    ids = chosen.toPandas()[id_col].to_numpy(np.int64)
+    ids = chosen.toArrow()[id_col].to_numpy().astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
@@ -45,10 +45,10 @@ def log_ratios(docs: DataFrame, examples: DataFrame, id_col: str, most: int) ->
 
     counts = (
         docs.select(F.col(id_col).cast("long").alias("id"), "text").mapInArrow(count, "bucket int, raw long, target long")
-        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()  # a row for each bucket
+        .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()  # a row for each bucket
     )
     out = np.zeros(BUCKETS, np.float32)
-    raw, target = counts["raw"].to_numpy(np.float64), counts["target"].to_numpy(np.float64)
+    raw, target = counts["raw"].to_numpy().astype(np.float64), counts["target"].to_numpy().astype(np.float64)
     expected = raw * target.sum() / max(raw.sum(), 1)
     out[counts["bucket"].to_numpy()] = np.log((target + 5) / (expected + 5))
     return out

@@ -133,6 +133,23 @@ def remaining_pairs(contested: DataFrame, texts: DataFrame, size: int, similarit
                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
+def measured(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures differ in at most ``DISTANCE`` values, with that distance."""
+    return (
+        pairs.join(classes.select(F.col("id").alias("a"), F.col("signature").alias("mine")), "a")
+        .join(classes.select(F.col("id").alias("b"), F.col("signature").alias("theirs")), "b")
+        .select("a", "b", _distance("mine", "theirs").alias("distance")).where(F.col("distance") <= DISTANCE)
+    )
+
+
+def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs that lie in different groups, with the group of b as ``other``."""
+    return (
+        pairs.join(groups.select(F.col("id").alias("a"), F.col("component").alias("own")), "a")
+        .join(groups.select(F.col("id").alias("b"), F.col("component").alias("other")), "b").where("own != other")
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each document's shingle count, the smallest id of its group, and whether it is that document.
 
@@ -141,7 +158,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     32 MinHash values are joined on chunk keys that no pair within the distance limit can miss.
     In each key the class that shares most keys with others leads, as it is near the middle of
     its group: every class is compared in full with its nearest leader. Only where a key still spans several groups are the classes outside its largest
-    group compared with the others, by an exact prefix-filter join. So no group is expanded into pairs.
+    group compared with the others, found by an exact prefix-filter join: first each with the
+    nearest class of every other group, then with those of groups it still isn't linked to.
 
     Returns the id column, ``n_shingles``, ``component_id`` and ``kept``. A null or empty text has no
     shingles and no links. Rows without an id are kept and link nothing; rows with one id are one document.
@@ -160,13 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     leaders = shared.join(central, "id").groupBy("key").agg(
         F.max(F.struct("weight", "id"))["id"].alias("leader")).checkpoint()
     led = shared.join(leaders, "key")
-    near = (
-        led.where("id != leader").select("id", "leader").distinct()
-        .join(classes.select("id", F.col("signature").alias("mine")), "id")
-        .join(classes.select(F.col("id").alias("leader"), F.col("signature").alias("theirs")), "leader")
-        .withColumn("distance", _distance("mine", "theirs")).where(F.col("distance") <= DISTANCE)
-        .groupBy(F.col("id").alias("a")).agg(F.min(F.struct("distance", "leader"))["leader"].alias("b"))
-    )
+    near = measured(led.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), classes)
+    near = near.groupBy("a").agg(F.min(F.struct("distance", "b"))["b"].alias("b"))
     involved = shared.select("id").distinct()
     texts = named.join(involved, "id").dropDuplicates(["id"]).checkpoint()
     links = confirmed(near, texts, size, similarity).checkpoint()
@@ -178,7 +191,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     ).where("groups > 1").checkpoint()
     contested = labelled.join(largest, "key").groupBy("id", "label").agg(
         F.bool_or(F.col("label") != F.col("largest")).alias("minor"))
-    more = confirmed(remaining_pairs(contested, texts, size, similarity), texts, size, similarity)
+    pairs = measured(remaining_pairs(contested, texts, size, similarity), classes).checkpoint()
+    nearest = across(pairs, groups).groupBy("a", "other").agg(
+        F.min(F.struct("distance", "b"))["b"].alias("b")).select("a", "b").checkpoint()
+    links = links.unionByName(confirmed(nearest, texts, size, similarity)).checkpoint()
+    groups = connected_components(involved, links)
+    rest = across(pairs, groups).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    more = confirmed(rest, texts, size, similarity).checkpoint()
     groups = connected_components(involved, links.unionByName(more))
 
     first = classes.join(groups, "id", "left").select("same", "n", F.coalesce("component", "id").alias("component")).checkpoint()

@@ -58,11 +58,16 @@ def parse_year(s: Column) -> Column:
 
 def parse_count(s: Column) -> Column:
     """A decimal number truncated toward zero within int range, else null."""
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,18)").try_cast("int"))
+    short = F.regexp_replace(s, r"(\.[0-9]{18})[0-9]+", "$1")  # a decimal cast would round what follows
+    exact = short.try_cast("decimal(38,18)")
+    whole = F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact))
+    return F.when(s.rlike(NUMBER_PATTERN), whole.try_cast("int"))
 
 
 def parse_number(s: Column) -> Column:
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    """A finite number, else null; JSON has no infinity."""
+    number = s.try_cast("double")
+    return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def typed(lines_with_fields: DataFrame) -> DataFrame:

@@ -10,26 +10,26 @@ import pytest
 from keyflow.plans import enrolment, posts
 from tests.tables import envelope, lines_table, post_records, write
 
-USER = {"Id": 855209858, "FriEndsCount": 13, "Location": "null", "URL": "null", "Description": "made up 🎉"}
+USER = {"Id": 77, "FriEndsCount": 5, "Location": "null", "URL": "null", "Description": "made up 🌱"}
 
 
-def _tweet(i, created, name, text, tags):
-    return {"CreatedAt": created, "Id": i, "Text": text, "User": dict(USER, Name=name),
-            "HashtagEntities": [{"Text": t, "Start": 0, "End": len(t)} for t in tags]}
+def _post(i, created, name, text, tags):
+    return {"Id": i, "CreatedAt": created, "Text": text, "User": dict(USER, Name=name),
+            "HashtagEntities": [{"Text": t} for t in tags]}
 
 
 SAMPLE = [
-    _tweet(12345, 1510301753000, "bob", "Fake tweet number one ! #bdxio", ["bdxio"]),
-    _tweet(12346, 1510305653000, "john", "Fake tweet number two ! #bdxio", ["bdxio", "docker", "kestrel"]),
-    _tweet(12347, 1510305653000, "louis", "This conference is awesome !! #bdxio", ["bdxio", "docker", "swarm", "kestrel"]),
-    _tweet(12348, 1510308700000, "bob", "Follow @Im_flog #bdxio", ["bdxio", "play"]),
-    _tweet(12349, 1510311940000, "flo", "Do it ! Follow @Im_flog #bdxio", ["bdxio", "Kafka", "stream"]),
+    _post(901, 1763021100000, "Ines", "Coffee first, then talks #bdxio", ["coffee", "bdxio"]),
+    _post(902, 1763023999000, "Marek", "Clear slides, thank you #BDXIO", ["slides"]),
+    _post(903, 1763024400000, "Ines", "The second room is full #bdxio", ["rooms", "bdxio"]),
+    _post(904, 1763029000000, "Odile", "Lunch!", ["food"]),
+    _post(905, 1763033000000, "Yuto", "Learned a lot at bdxio today", []),
+    _post(906, 1763032000000, "Odile", "Who restores state stores? #bdxio", ["Streams", "streams", "bdxio"]),
 ]
 SCHEDULE = [
-    ("1510300800000", "Keynote"),
-    ("1510304400000", "Docker swarm in production"),
-    ("1510308000000", "Play 2 en 2017"),
-    ("1510311600000", "Le streaming facile avec Kafka"),
+    ("1763020800000", "Opening: why logs matter"),
+    ("1763024400000", "Tables from changes"),
+    ("1763031600000", "Panel: streams at night"),
 ]
 
 
@@ -43,23 +43,23 @@ def sample(scratch):
 def test_mentions_need_the_keyword_in_the_text(spark, sample):
     assert posts.mentions_per_user(spark, sample, "kafka").count() == 0
     got = {r["user_name"]: r["n_posts"] for r in posts.mentions_per_user(spark, sample, "bdxio").collect()}
-    assert got == {"bob": 2, "flo": 1, "john": 1, "louis": 1}
+    assert got == {"Ines": 2, "Marek": 1, "Odile": 1, "Yuto": 1}
     assert posts.mentions_per_user(spark, sample, "BDXIO").count() == 4
 
 
 def test_explode_and_hashtag_sets(spark, sample):
-    assert posts.explode_hashtags(spark, sample).count() == 13
+    assert posts.explode_hashtags(spark, sample).count() == 9
     got = {r["user_name"]: r["hashtags"] for r in posts.hashtags_per_user(spark, sample).collect()}
-    assert got == {"bob": ["bdxio", "play"], "flo": ["Kafka", "bdxio", "stream"],
-                   "john": ["bdxio", "docker", "kestrel"], "louis": ["bdxio", "docker", "kestrel", "swarm"]}
+    assert got == {"Ines": ["bdxio", "coffee", "rooms"], "Marek": ["slides"],
+                   "Odile": ["Streams", "bdxio", "food", "streams"]}
 
 
 def test_hashtag_listing_limits_before_sorting(spark, sample):
     all_rows = posts.list_user_hashtags(spark, sample).orderBy("position").collect()
-    assert [r["user_name"] for r in all_rows] == ["louis", "flo", "john", "bob"]
-    assert [r["position"] for r in all_rows] == [1, 2, 3, 4]
+    assert [r["user_name"] for r in all_rows] == ["Odile", "Ines", "Marek"]
+    assert [r["position"] for r in all_rows] == [1, 2, 3]
     two = posts.list_user_hashtags(spark, sample, 2).orderBy("position").collect()
-    assert [r["user_name"] for r in two] == ["flo", "bob"]
+    assert [r["user_name"] for r in two] == ["Ines", "Marek"]
     assert posts.list_user_hashtags(spark, sample, 0).count() == 0
     assert posts.list_user_hashtags(spark, sample, -1).count() == 0
 
@@ -67,13 +67,12 @@ def test_hashtag_listing_limits_before_sorting(spark, sample):
 def test_talk_labels(spark, sample):
     got = {r["key"]: r["label"] for r in posts.posts_per_talk(spark, sample).collect()}
     assert got == {
-        "1510300800000": "Keynote, nombre de tweets = 1",
-        "1510304400000": "Docker swarm in production, nombre de tweets = 2",
-        "1510308000000": "Play 2 en 2017, nombre de tweets = 1",
-        "1510311600000": "Le streaming facile avec Kafka, nombre de tweets = 1",
+        "1763020800000": "Opening: why logs matter, nombre de tweets = 2",
+        "1763024400000": "Tables from changes, nombre de tweets = 1",
+        "1763031600000": "Panel: streams at night, nombre de tweets = 2",
     }
     talks = {r["starts_at"].isoformat(): r["label"] for r in posts.list_talks(spark, sample).collect()}
-    assert talks["2017-11-10T08:00:00"] == "Keynote, nombre de tweets = 1"
+    assert talks["2025-11-13T09:00:00"] == "Tables from changes, nombre de tweets = 1"
     assert posts.list_talks(spark, sample, 2).count() == 2
 
 
@@ -141,10 +140,9 @@ def test_schedule_deletes_renames_and_odd_keys(spark, scratch):
     assert dt[" 4000"] is None and dt["4000"].isoformat() == "1970-01-01T00:00:04"
 
 
-HEADER = "annee;annee_universitaire;type_zone;zone;code;libelle;statut;libelle_statut;genre;libelle_genre;inscrits;dut;inscrits_dut;ing;inscrits_ing;publiable;libelle_publiable;confidentiel;libelle_confidentiel;code_type_zone;code_zone"
-ROW = ["2004", "2004-05", "Unité urbaine", "Toulouse", "CPGE", "Classes préparatoires (made up)", "PR",
-       "Établissements privés", "2", "Feminin", "139.0", "non", "", "non", "", "oui", "Données diffusables",
-       "non", "Autres données", "UNITE_URBAINE", "UU31701"]
+HEADER = ";".join(f"column {i}" for i in range(1, 22))
+ROW = ["2019", "2019-20", "County", "North Shore", "N1", "Evening course in pottery", "PU", "Town school", "1", "Men",
+       "58.0", "no", "", "no", "", "yes", "May be printed", "no", "Plain", "COUNTY", "C-07"]
 
 
 def _row(**changes):
@@ -162,13 +160,13 @@ def test_enrolment_line_rules(spark, scratch):
         _row(f20=""),                            # 4: empty last field
         _row() + ";extra",                       # 5: 22 fields, accepted
         _row(f5='a "quoted" label'),             # 6: quote kept
-        _row(f10="139.9"),                       # 7: 139
+        _row(f10="58.9"),                       # 7: 58
         _row(f10="-2.7"),                        # 8: -2
         _row(f10="1e3"),                         # 9: 1000
         _row(f10=""),                            # 10: null
         _row(f10="3000000000"),                  # 11: bad count
         _row(f10="12,5"),                        # 12: bad count
-        _row(f0=" 2004"),                        # 13: bad year
+        _row(f0=" 2019"),                        # 13: bad year
         _row(f0="n/a"),                          # 14: bad year
         "",                                      # 15: blank line
         _row(f10="0"),                           # 16: zero count kept
@@ -178,13 +176,13 @@ def test_enrolment_line_rules(spark, scratch):
     assert reasons == {3: "short_row", 4: "short_row", 11: "bad_student_count", 12: "bad_student_count",
                        13: "bad_year", 14: "bad_year", 15: "short_row"}
     valid = {r["line_number"]: r["studentCount"] for r in enrolment.valid_row_filter(spark, scratch).collect()}
-    assert valid == {2: 139, 5: 139, 6: 139, 7: 139, 8: -2, 9: 1000, 10: None, 16: 0}
+    assert valid == {2: 58, 5: 58, 6: 58, 7: 58, 8: -2, 9: 1000, 10: None, 16: 0}
     records = {r["line_number"]: r for r in enrolment.enrolment_ingest(spark, scratch).collect()}
     assert set(records) == set(valid)
     first = json.loads(records[2]["value"])
-    assert len(first) == 19 and first["studentCount"] == 139 and first["year"] == 2004
+    assert len(first) == 19 and first["studentCount"] == 58 and first["year"] == 2019
     assert "dutStudentsCount" not in first
-    assert bytes(records[2]["key"]) == bytes.fromhex("000007D4")
+    assert bytes(records[2]["key"]) == bytes.fromhex("000007e3")
     assert json.loads(records[6]["value"])["establishmenGroup"] == 'a "quoted" label'
     assert json.loads(records[16]["value"])["studentCount"] == 0
     assert "studentCount" not in json.loads(records[10]["value"])
@@ -198,7 +196,7 @@ def test_enrolment_json_is_decoded_strictly(spark, scratch):
         json.dumps(dict(good, schoolYear=2004)), json.dumps({"studentCount": 1}),
         json.dumps(dict(good, ingStudentsCount=1.5)), json.dumps(dict(good, year=3000000000)),
     ]
-    write(scratch, "enrolment_log", envelope([(b"\x00\x00\x07\xd4", v.encode()) for v in values], "enrolments"))
+    write(scratch, "enrolment_log", envelope([(b"\x00\x00\x07\xe3", v.encode()) for v in values], "enrolments"))
     got = {r["offset"]: r for r in enrolment.json_decode_skip_bad(spark, scratch).collect()}
     assert set(got) == {0, 7, 8}
     assert got[7]["year"] == 0 and got[0]["dutStudentsCount"] == 2.0 and got[8]["ingStudentsCount"] == 1.5
@@ -270,3 +268,16 @@ def test_topic_records_round_trip(spark, scratch):
     write(scratch, "post_log", envelope([(None, v) for v in (b"a", b"b", b"c", b"d", b"e")], "posts_json"))
     copied = pipes.stream_scan(spark, scratch, f"{scratch}/scan")
     assert sorted(bytes(r["value"]) for r in copied.collect()) == [b"a", b"b", b"c", b"d", b"e"]
+
+
+def test_numbers_and_keys_at_their_limits(spark):
+    from pyspark.sql import functions as F
+
+    from keyflow.functions.codecs import millis_key_to_datetime
+    from keyflow.functions.enrolment import parse_count, parse_number
+
+    rows = spark.createDataFrame([("2.9999999999999999999",), ("1e999",), ("7\n",), ("-2.5",)], "s string")
+    got = [tuple(r) for r in rows.select(parse_count(F.col("s")), parse_number(F.col("s"))).collect()]
+    assert got == [(2, 3.0), (None, None), (None, None), (-2, -2.5)]
+    key = spark.createDataFrame([("1763020800000\n",)], "key string")
+    assert key.select(millis_key_to_datetime("key")).first()[0] is None

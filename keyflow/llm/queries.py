@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (
-    decontaminate, language_id, license_scan, mixing, near_duplicates, quality_rules, resample, secret_scan, url_filter,
+    decontaminate, language_id, license_scan, mixing, near_duplicates, quality_rules, repeats, resample, secret_scan,
+    url_filter,
 )
 
 URL_RULES = [
@@ -91,6 +92,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language_id.identify(docs, trees).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands elsewhere too, in passages of 400 bytes or more, and a digest of the rest."""
+    found = repeats.remove_repeats(spark.read.parquet(f"{root}/documents.parquet"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near copies, by two-word shingles."""
     return near_duplicates.near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), size=2)

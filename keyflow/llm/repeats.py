@@ -16,7 +16,7 @@ from keyflow.llm.text import mix, pieces, utf8
 from keyflow.session import run_dir
 
 LONGEST = 1024  # starts in a stretch
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,7 +88,7 @@ def _found(same: list[bytes], begins: list[int], ends: list[int]) -> pa.RecordBa
 
 
 def _shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search stretches, sorted by anchor, about a megabyte at a time; all with one anchor are in one shard."""
+    """Search stretches, sorted by anchor, about half a megabyte at a time; all with one anchor are in one shard."""
     same, contents, held, last = [], [], 0, None
     for batch in batches:
         for anchor, name, content in zip(*(batch.column(c).to_pylist() for c in ("anchor", "same", "content"))):

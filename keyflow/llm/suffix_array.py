@@ -35,18 +35,21 @@ def _names(text: np.ndarray, starts: np.ndarray, ordered: np.ndarray) -> np.ndar
 
 
 def _sorted_by_names(names: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of ``names``; each step sorts by twice as many names as the one before."""
-    span = 1
+    """The order of the suffixes of ``names``; each step sorts those still tied by twice as many names as before."""
+    order = np.argsort(names, kind="stable")
+    slots, keys, span = np.arange(len(names)), names[order], 1
+    ranks = np.empty(len(names), np.int64)
     while True:
-        order = np.argsort(names, kind="stable")
-        if names[order[-1]] == len(names) - 1:
+        starts = np.append(True, keys[1:] != keys[:-1])
+        ranks[order[slots]] = slots[np.maximum.accumulate(np.where(starts, np.arange(len(slots)), 0))]
+        tied = ~(starts & np.append(starts[1:], True))
+        slots = slots[tied]
+        if not len(slots):
             return order
-        later = np.zeros(len(names), np.int64)
-        later[:-span] = names[span:] + 1
-        keys = names * (len(names) + 1) + later
-        order = np.argsort(keys, kind="stable")
-        names = np.empty(len(names), np.int64)
-        names[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[0]]) > 0)
+        members = order[slots]
+        keys = ranks[members] * len(names) + ranks[members + span]  # the last suffixes differ, so none is tied that far
+        by_key = np.argsort(keys)
+        order[slots], keys = members[by_key], keys[by_key]
         span *= 2
 
 

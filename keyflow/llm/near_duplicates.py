@@ -150,6 +150,21 @@ def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links (src, dst) between their documents.
+
+    Works on one node per linked group, not on all documents; the smallest id still names a group.
+    """
+    edges = across(links.select(F.col("src").alias("a"), F.col("dst").alias("b")), groups).select(
+        F.col("own").alias("src"), F.col("other").alias("dst")).distinct().checkpoint()
+    if edges.isEmpty():
+        return groups
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    merged = connected_components(ends, edges).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    return groups.join(merged, "component", "left").select(
+        "id", F.coalesce("whole", "component").alias("component")).checkpoint()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each document's shingle count, the smallest id of its group, and whether it is that document.
 
@@ -182,8 +197,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     near = near.groupBy("a").agg(F.min(F.struct("distance", "b"))["b"].alias("b"))
     involved = shared.select("id").distinct()
     texts = named.join(involved, "id").dropDuplicates(["id"]).checkpoint()
-    links = confirmed(near, texts, size, similarity).checkpoint()
-    groups = connected_components(involved, links)
+    groups = connected_components(involved, confirmed(near, texts, size, similarity))
 
     labelled = shared.join(groups.select("id", F.col("component").alias("label")), "id")
     largest = labelled.groupBy("key", "label").count().groupBy("key").agg(
@@ -194,11 +208,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     pairs = measured(remaining_pairs(contested, texts, size, similarity), classes).checkpoint()
     nearest = across(pairs, groups).groupBy("a", "other").agg(
         F.min(F.struct("distance", "b"))["b"].alias("b")).select("a", "b").checkpoint()
-    links = links.unionByName(confirmed(nearest, texts, size, similarity)).checkpoint()
-    groups = connected_components(involved, links)
+    groups = joined(groups, confirmed(nearest, texts, size, similarity))
     rest = across(pairs, groups).select("a", "b").join(nearest, ["a", "b"], "left_anti")
-    more = confirmed(rest, texts, size, similarity).checkpoint()
-    groups = connected_components(involved, links.unionByName(more))
+    groups = joined(groups, confirmed(rest, texts, size, similarity))
 
     first = classes.join(groups, "id", "left").select("same", "n", F.coalesce("component", "id").alias("component")).checkpoint()
     component = F.coalesce("component", "id")

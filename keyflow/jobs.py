@@ -51,6 +51,8 @@ JOBS: dict[str, Job] = {
     "progress_sample": enrolment.progress_sample,
     "enrolment_counts_by_year": enrolment.enrolment_counts_by_year,
     "resumable_scan": enrolment.resumable_scan,
+    "transaction_report": enrolment.transaction_report,
+    "enrolment_trends": enrolment.enrolment_trends,
     "consumer_lag": enrolment.consumer_lag,
     "topic_partition_summary": enrolment.topic_partition_summary,
     # Console files

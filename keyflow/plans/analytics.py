@@ -49,7 +49,7 @@ def compact_schedule_topic(spark: SparkSession, root: str, out: str | None = Non
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         "topic", "partition", "offset", "timestamp",
     ).write.mode("overwrite").partitionBy("partition").parquet(out)
-    compacted = spark.read.parquet(out)
+    compacted = spark.read.schema(log.schema).parquet(out)
     return compacted.select(
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
         "partition", "offset", "timestamp",
@@ -197,11 +197,12 @@ def approx_follower_quantiles(spark: SparkSession, root: str, accuracy: int = 10
 
 
 def sample_posts(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A Bernoulli sample of post records; the same seed and input give the same rows."""
+    """A Bernoulli sample of post records, chosen by a hash of their position and the seed:
+    the same seed and input give the same rows, however the files are split."""
     use_utc(spark)
-    return read_table(spark, root, "post_log").select(*ENVELOPE).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    steps = 1 << 53
+    draw = F.pmod(F.xxhash64("topic", "partition", "offset", F.lit(seed)), F.lit(steps)) / steps
+    return read_table(spark, root, "post_log").select(*ENVELOPE).where(draw < fraction)
 
 
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,9 @@ folder — and return a DataFrame read from what they wrote.
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions import enrolment as enr
@@ -23,6 +24,7 @@ from keyflow.operators.ordering import position_within
 from keyflow.schemas import ENROLMENT_NAMES
 from keyflow.session import run_dir, use_utc
 from keyflow.sinks import commit_log
+from keyflow.sinks.files import exists
 from keyflow.sinks.topic_table import append_records
 from keyflow.sources import committed
 from keyflow.sources.topics import read_table
@@ -234,21 +236,64 @@ def enrolment_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resumable_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each group's records from its committed position on; the new positions are
-    committed afterwards to a commits table."""
+    """Each group's records from its committed position on.
+
+    The records are first written below ``out``; only then are the new positions added
+    to ``out``/commits, so a failed read commits nothing. A later run with the same
+    ``out`` goes on from there and returns the records that are new.
+    """
     use_utc(spark)
+    out = out or run_dir(spark, "resumable_scan")
     positions = committed.committed_positions(read_table(spark, root, COMMITS))
+    if exists(spark, f"{out}/commits"):
+        own = committed.committed_positions(spark.read.parquet(f"{out}/commits"))
+        positions = positions.join(own, ["group_id", "topic", "partition"], "left_anti").unionByName(own)
     rows = committed.resume(read_table(spark, root, TOPIC), positions).select(
         "group_id", *ENVELOPE, "key", "value"
     )
-    out = out or f"{run_dir(spark, 'resumable_scan')}/commits"
-    new_positions = rows.groupBy("group_id", "topic", "partition").agg(
+    read = f"{out}/read-{uuid.uuid4().hex}"
+    rows.write.parquet(read)
+    rows = spark.read.schema(rows.schema).parquet(read)
+    rows.groupBy("group_id", "topic", "partition").agg(
         (F.max("offset") + 1).alias("committed_offset")
-    ).withColumn("committed_at", F.current_timestamp()).withColumn("metadata", F.lit(None).cast("string"))
-    new_positions.write.mode("append").parquet(out)
+    ).withColumn("committed_at", F.current_timestamp()).withColumn(
+        "metadata", F.lit(None).cast("string")
+    ).write.mode("append").parquet(f"{out}/commits")
     return rows
 
 
+def transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction on the enrolment topic: its extent, and whether it was committed,
+    aborted or is still open. Records without a producer belong to none."""
+    use_utc(spark)
+    records = read_table(spark, root, TOPIC).where(F.col("transactional") & F.col("producer_id").isNotNull())
+    markers = read_table(spark, root, MARKERS).select(*committed.KEYS, "offset", "marker", "timestamp")
+    found = committed.with_closing_marker(records.select(*committed.KEYS, "offset", "timestamp"), markers)
+    outcome = F.when(F.col("closed").isNull(), "open").when(F.col("closed.marker") == "COMMIT", "committed")
+    return found.groupBy(*committed.KEYS, "closed").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("n_records"), F.min_by("timestamp", "offset").alias("started_at"),
+    ).select(*committed.KEYS, "first_offset", "last_offset", "n_records",
+             outcome.otherwise("aborted").alias("outcome"), "started_at", F.col("closed.timestamp").alias("ended_at"))
+
+
+def enrolment_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Students and the share of women per place, programme group and year, with the
+    change since the year before. Lines repeated in any file count once."""
+    good = classified(spark, root).where(F.col("reason").isNull())
+    lines = good.select(F.slice("fields", 1, enr.N_FIELDS).alias("line"), "geoLevel", "geographicUnit", "group",
+                        "year", "sex", F.col("studentCount").cast("long").alias("n"))
+    once = lines.dropDuplicates(["line"])
+    place = ["geoLevel", "geographicUnit", "group"]
+    years = once.groupBy(*place, "year").agg(
+        F.sum("n").alias("n_students"), F.coalesce(F.sum(F.when(F.col("sex") == "2", F.col("n"))), F.lit(0)).alias("women"))
+    before = Window.partitionBy(*place).orderBy(F.col("year").cast("long")).rangeBetween(-1, -1)
+    change = F.col("n_students") - F.col("previous_students")
+    return years.withColumn("previous_students", F.first("n_students").over(before)).select(
+        *place, "year", "n_students", F.try_divide("women", "n_students").alias("women_share"),
+        "previous_students", change.alias("change"), F.try_divide(change, "previous_students").alias("growth"))
+
+
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """How far each group's committed position trails the end of each partition."""
     use_utc(spark)

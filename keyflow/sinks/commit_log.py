@@ -23,7 +23,7 @@ from keyflow.sinks.files import exists
 
 
 def new_attempt() -> str:
-    return uuid.uuid4().hex
+    return f"a{uuid.uuid4().hex}"  # never read as a number
 
 
 def publish(df: DataFrame, root: str, units: list[str], attempt: str | None = None) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyflow.sinks.files import exists
 
@@ -21,11 +22,11 @@ def current_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None else row["v"]
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
     v = current_version(spark, root)
     if v is None:
         return None
-    return spark.read.parquet(f"{root}/version={v}")
+    return spark.read.schema(schema).parquet(f"{root}/version={v}")
 
 
 def upsert(
@@ -43,7 +44,7 @@ def upsert(
     Returns the new version: key columns, the payload struct and the order struct.
     """
     incoming = rows.select(*key, payload, order)
-    existing = read_current(spark, root)
+    existing = read_current(spark, root, incoming.schema)
     if existing is not None:
         incoming = incoming.unionByName(existing.select(*key, payload, order))
     merged = incoming.groupBy(*key).agg(
@@ -62,5 +63,5 @@ def upsert(
     spark.createDataFrame([(version,)], "version long").withColumn(
         "committed_at", F.current_timestamp()
     ).write.mode("append").parquet(f"{root}/_commits")
-    table = spark.read.parquet(path)
+    table = spark.read.schema(merged.schema).parquet(path)
     return table.drop(*partition_by) if partition_by else table

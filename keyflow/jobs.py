@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflow.plans import analytics, console, enrolment, graphs, posts
+from keyflow.plans import analytics, audience, console, enrolment, graphs, posts
 from keyflow.streaming import enrolment as live_enrolment
-from keyflow.streaming import live, pipes
+from keyflow.streaming import live, pipes, serving
 
 Job = Callable[..., DataFrame]
 
@@ -76,6 +76,9 @@ JOBS: dict[str, Job] = {
     "hashtag_cooccurrence": analytics.hashtag_cooccurrence,
     "user_sessions": analytics.user_sessions,
     "land_posts_table": analytics.land_posts_table,
+    "retweet_spread": audience.retweet_spread,
+    "posts_with_talk_title": audience.posts_with_talk_title,
+    "talk_audience_flow": audience.talk_audience_flow,
     "mention_rank": graphs.mention_rank,
     "hashtag_communities": graphs.hashtag_communities,
     "post_language_classifier": graphs.post_language_classifier,
@@ -86,6 +89,7 @@ JOBS: dict[str, Job] = {
     "live_hourly_mentions": live.live_hourly_mentions,
     "live_posts_per_talk": live.live_posts_per_talk,
     "live_schedule_table": live.live_schedule_table,
+    "serve_live_results": serving.serve_live_results,
     "materialized_view": live.materialized_view,
     "compact_result_tables": live.compact_result_tables,
     "stream_exactly_once": live.exactly_once_talks,

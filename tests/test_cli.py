@@ -6,6 +6,7 @@ def test_cli_runs_a_job(spark, data_root, scratch):
     out = f"{scratch}/talks"
     assert main(["mentions_per_user", f"{data_root}/sf0.001", out, "keyword=bdxio"]) == 0
     assert spark.read.parquet(out).columns == ["user_name", "n_posts"]
+    assert main(["mentions_per_user", f"{data_root}/sf0.001", out, "keyword=2017"]) == 0
     assert main(["no_such_job", "x", "y"]) == 2
     assert len(JOBS) >= 75
 

@@ -39,7 +39,7 @@ def test_listing_positions_use_one_row_per_partition(spark, data_root, job):
     singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
     assert len(singles) == 1
     below = "\n".join(lines[singles[0]:])
-    assert "HashAggregate(keys=[_pid" in below
+    assert "HashAggregate(keys=[_part" in below
 
 
 def test_scan_reads_only_the_value_column(spark, data_root):

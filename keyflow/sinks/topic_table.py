@@ -39,8 +39,14 @@ def append_records(
     """Append keyed records (key, value, any extra columns) to the topic table at
     ``path`` and return the written rows with partition and offset."""
     spark = df.sparkSession
-    base = end_offsets(spark.read.parquet(path)) if exists(spark, path) else None
+    base = None
+    if exists(spark, path):  # the checkpoint keeps the ends as they were before this write
+        base = end_offsets(spark.read.parquet(path)).checkpoint()
     rows = assign_offsets(assign_partitions(df, n_partitions), order, base)
     rows = rows.withColumn("topic", F.lit(topic)).withColumn("timestamp", F.current_timestamp())
     rows.write.mode("append").partitionBy("partition").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    topic_rows = spark.read.schema(rows.schema).parquet(path)
+    if base is None:
+        return topic_rows
+    return topic_rows.join(base, "partition", "left").where(
+        F.col("offset") >= F.coalesce("next_offset", F.lit(0))).select(*rows.columns)

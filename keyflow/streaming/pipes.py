@@ -93,8 +93,9 @@ def replay_stream_results(spark: SparkSession, root: str, base: str | None = Non
 
     A replay starts a new generation with a fresh checkpoint and empty result
     tables, processes all input present at start, and then commits the
-    generation; readers move to it only once it is complete. Earlier generations
-    are left in place, no longer read.
+    generation; readers move to it only once it is complete: ``serving.live_listings``
+    lists the results in the folder that ``current_generation`` names. Earlier
+    generations are left in place, no longer read.
     """
     base = base or run_dir(spark, "live")
     gens = f"{base}/_generations"

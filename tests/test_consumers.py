@@ -90,3 +90,10 @@ def test_sample_does_not_depend_on_file_splits(spark, data_root):
         found.append({(r["partition"], r["offset"]) for r in analytics.sample_posts(spark, f"{data_root}/sf0.01", 0.1).collect()})
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert found[0] == found[1] and found[0]
+
+
+def test_publishing_twice_returns_only_the_new_records(spark, data_root, scratch):
+    first = enrolment.keyed_sink(spark, f"{data_root}/sf0.001", out=scratch).count()
+    again = enrolment.keyed_sink(spark, f"{data_root}/sf0.001", out=scratch)
+    assert again.count() == first
+    assert spark.read.parquet(f"{scratch}/topic").select("partition", "offset").distinct().count() == 2 * first

@@ -140,6 +140,7 @@ def test_fan_out_feeds_the_same_results_as_batch(spark, data_root, scratch):
 
 def test_replay_rebuilds_the_same_tables(spark, data_root, scratch):
     from keyflow.streaming import pipes
+    from keyflow.streaming.serving import live_listings
 
     src = f"{data_root}/sf0.01"
     base = f"{scratch}/live"
@@ -147,7 +148,9 @@ def test_replay_rebuilds_the_same_tables(spark, data_root, scratch):
     generation = pipes.current_generation(spark, base)
     second = rows(pipes.replay_stream_results(spark, src, base))
     assert first == second == rows(posts.posts_per_talk(spark, src, "bdxio"))
-    assert pipes.current_generation(spark, base) != generation
+    rebuilt = pipes.current_generation(spark, base)
+    assert rebuilt != generation
+    assert live_listings(spark, src, rebuilt).where("listing = 'talks'").count() == len(second)
 
 
 def test_watermark_windows_count_and_drop_late_posts(spark, scratch):

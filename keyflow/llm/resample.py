@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.text import pieces, shingles, utf8, words
 
 BUCKETS = 1 << 20
-PASSAGE = 8
+PASSAGE = 3
 
 
 def _grams(piece: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -22,15 +22,13 @@ def _grams(piece: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
     return [((h % np.uint64(BUCKETS)).astype(np.int64), o) for h, o in ((hashes, offsets), (pairs, at))]
 
 
-def log_ratios(docs: DataFrame, examples: DataFrame, id_col: str, most: int) -> np.ndarray:
+def log_ratios(docs: DataFrame, ids: np.ndarray, id_col: str) -> np.ndarray:
     """The log ratio of each n-gram bucket's probability among the examples and in the whole corpus.
 
-    Every document counts for the corpus; ``most`` examples at most, chosen by a hash of their id,
-    count for the target. Both are counted in one pass, which sends a row for each used bucket
-    of a partition. The ratio is drawn towards 1 where few examples are expected.
+    Every document counts for the corpus, those with the given ids for the target. Both are counted in
+    one pass, which sends a row for each used bucket of a partition. The ratio is drawn towards 1
+    where few examples are expected.
     """
-    chosen = examples.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col)).limit(most)
-    ids = chosen.toArrow()[id_col].to_numpy().astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
@@ -54,10 +52,10 @@ def log_ratios(docs: DataFrame, examples: DataFrame, id_col: str, most: int) ->
     return out
 
 
-def importance(docs: DataFrame, ratios: np.ndarray, id_col: str) -> DataFrame:
-    """Each document's log importance weight: that of its least typical passage of eight words.
+def measure(docs: DataFrame, ratios: np.ndarray, ids: np.ndarray, id_col: str) -> DataFrame:
+    """The log ratios of each document's average and least typical passage of three words.
 
-    A few words of abuse in a long text would vanish in a sum over the whole text.
+    Adds the number of passages, and whether the document is one of the examples with the given ids.
     """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,14 +68,36 @@ def importance(docs: DataFrame, ratios: np.ndarray, id_col: str) -> DataFrame:
             starts = np.arange(len(value))
             ends = np.minimum(starts + PASSAGE, np.repeat(offsets[1:], np.diff(offsets)))
             starts = np.maximum(np.minimum(starts, ends - PASSAGE), np.repeat(offsets[:-1], np.diff(offsets)))
-            weight = np.zeros(piece.num_rows)
-            full = np.flatnonzero(np.diff(offsets))
+            n = np.diff(offsets)
+            average = PASSAGE * (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(n, 1)
+            worst = np.zeros(piece.num_rows)
+            full = np.flatnonzero(n)
             if len(full):
-                weight[full] = np.minimum.reduceat(total[ends] - total[starts], offsets[full])
-            yield pa.RecordBatch.from_arrays([piece.column("id"), pa.array(weight)], [id_col, "weight"])
+                worst[full] = np.minimum.reduceat(total[ends] - total[starts], offsets[full])
+            passages = np.where(n > 0, np.maximum(n - PASSAGE + 1, 1), 0)
+            example = np.isin(piece.column("key").fill_null(-1).to_numpy(), ids)
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id"), *map(pa.array, (average, worst, passages, example))],
+                [id_col, "average", "worst", "passages", "example"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), "text").mapInArrow(weigh, f"{id_col} {kind}, weight double")
+    return docs.select(F.col(id_col).alias("id"), F.col(id_col).cast("long").alias("key"), "text").mapInArrow(
+        weigh, f"{id_col} {kind}, average double, worst double, passages long, example boolean")
+
+
+def importance(measured: DataFrame, good: DataFrame, id_col: str) -> DataFrame:
+    """Each document's log importance weight: that of its average passage, less what its worst one lacks.
+
+    A few words of abuse in a long text would vanish in its average. But the more passages a text
+    has, the odder is the oddest of them: the least of n values falls with log n. So the
+    worst passage only counts by how far it is below the line through those of ``good``.
+    """
+    size = F.log(F.greatest("passages", F.lit(1)))
+    line = good.where("passages > 0").agg(F.regr_slope("worst", size), F.avg("worst"), F.avg(size)).first()
+    slope, worst, middle = (x or 0.0 for x in line)
+    lack = F.least(F.col("worst") - worst - min(slope, 0.0) * (size - middle), F.lit(0.0))
+    weight = F.when(F.col("passages") > 0, F.col("average") + lack).otherwise(0.0)
+    return measured.select(id_col, weight.alias("weight"), "example")
 
 
 STEP = 64  # bins to a unit of weight
@@ -92,24 +112,33 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", example
     """Importance resampling towards the good labelled documents, without replacement.
 
     ``labels`` has the id column and a boolean ``good``. Each document's weight compares hashed n-gram
-    models of the good examples and of the whole corpus. The sample's size k is the number of
-    documents whose weight is above the cut that best parts good from other labelled
-    documents; the k documents with the largest weight plus Gumbel noise, scaled by
+    models of the good examples, ``examples`` at most, and of the whole corpus. A fifth of the
+    examples is kept out of the model, as a text weighs more in a model that has learned it. The
+    sample's size k is the number of documents whose weight is above the cut that best parts
+    these and other good documents outside the model from those labelled otherwise; the k documents with the largest weight plus Gumbel noise, scaled by
     ``temperature``, stay, with ties in a 64th of a unit kept. Returns the id column, ``weight`` and
-    ``kept``. Without good and other labels all stay. Null and empty texts weigh 0. Rows that
+    ``kept``. Without two good labels and another one all stay. Null and empty texts weigh 0. Rows that
     share an id and text are judged alike.
     """
     labels = labels.where(F.col("good").isNotNull()).groupBy(id_col).agg(F.min("good").alias("good"))
-    ratios = log_ratios(docs, labels.where("good"), id_col, examples)
-    weighed = importance(docs, ratios, id_col).checkpoint()
-    bins = weighed.join(labels, id_col).groupBy(_bin(F.col("weight")).alias("bin"), "good").count().toPandas()
+    chosen = labels.where("good").select(id_col).dropna().orderBy(F.xxhash64(id_col)).limit(examples)
+    ids = chosen.toArrow()[id_col].to_numpy().astype(np.int64)
+    ids = np.delete(ids, np.s_[1::5])
+    measured = measure(docs, log_ratios(docs, ids, id_col), ids, id_col).checkpoint()
+    held_out = measured.where("not example").join(labels.where("good"), id_col)
+    weighed = importance(measured, held_out, id_col)
+    judged = weighed.join(labels, id_col).where("not good or not example")
+    weighed = weighed.drop("example")
+    bins = judged.groupBy(_bin(F.col("weight")).alias("bin"), "good").count().toPandas()
     good, bad = bins[bins["good"]], bins[~bins["good"].astype(bool)]
     if good.empty or bad.empty:
         return weighed.withColumn("kept", F.lit(True))
     cuts = np.arange(bins["bin"].min(), bins["bin"].max() + 2)
     lost = np.array([good.loc[good["bin"] < c, "count"].sum() for c in cuts]) / good["count"].sum()
     passed = np.array([bad.loc[bad["bin"] >= c, "count"].sum() for c in cuts]) / bad["count"].sum()
-    cut = int(cuts[np.argmin(4 * lost + passed)])  # to lose a good document is worse
+    cost = 4 * lost + passed  # to lose a good document is worse
+    best = cuts[cost == cost.min()]
+    cut = int(best[len(best) // 2])
     uniform = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     keyed = weighed.withColumn("key", _bin(F.col("weight") - temperature * F.log(-F.log(uniform))))
     size = weighed.where(_bin(F.col("weight")) >= cut).count()

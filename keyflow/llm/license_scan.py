@@ -66,27 +66,44 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
+def _windows(size: int, rare: list[str]) -> Column:
+    """Stretches of twice ``size`` words that hold a rare word, by the rare words' places in ``marks``.
+
+    They start every half ``size``, so a notice stands whole in one of them even if
+    half as many words are added to it.
+    """
+    step = (size + 1) // 2
+
+    def around(mark: Column) -> Column:
+        first = F.floor((mark["at"] - 2 * size) / step) + 1
+        return F.sequence(F.greatest(first, F.lit(0)).cast("int"), F.floor(mark["at"] / step).cast("int"))
+
+    starts = F.array_distinct(F.flatten(F.transform(F.filter("marks", lambda mark: mark["word"].isin(rare)), around)))
+    return F.transform(starts, lambda k: F.struct(
+        F.lit(size).alias("size"), F.slice("words", k * step + 1, F.lit(2 * size)).alias("block")))
+
+
 def notice_blocks(docs: DataFrame, id_col: str, notices: dict[str, str], containment: float) -> DataFrame:
     """Every text block that holds at least ``containment`` of a notice's distinct words.
 
-    A block is a line. This is an exact set-similarity join: the notices' words are ordered
-    by how many blocks hold them, rarest first, and a block can only reach the threshold
+    A block is a stretch of twice as many words as the notice has, across line breaks, as notices
+    are mostly wrapped. This is an exact set-similarity join: the notices' words are ordered
+    by how many texts hold them, rarest first, and a block can only reach the threshold
     if it holds one of the first words of the notice (prefix filter), has enough of the
     notices' words (length filter) and has enough of them left after the first match
     (positional filter). What passes is compared in full. Returns the id, ``label``,
-    ``block`` (the line) and ``share`` of the notice's words found.
+    ``block`` (its words) and ``share`` of the notice's words found.
     """
     spark = docs.sparkSession
     tokens = spark.createDataFrame(list(notices.items()), "label string, notice string").select(
-        "label", F.array_distinct(words_of(F.col("notice"))).alias("tokens")
+        "label", F.size(words_of(F.col("notice"))).alias("size"), F.array_distinct(words_of(F.col("notice"))).alias("tokens")
     ).collect()
     vocabulary = sorted({t for row in tokens for t in row.tokens})
     known = F.lit(vocabulary)
 
-    lines = docs.select(id_col, F.explode(F.split("text", "\n")).alias("block"))
-    held = lines.withColumn("held", F.array_intersect(words_of(F.col("block")), known))
     counted = dict(
-        held.select(F.explode("held").alias("token")).groupBy("token").count().collect()  # a row per word of the notices
+        docs.select(F.explode(F.array_intersect(words_of(F.col("text")), known)).alias("token"))
+        .groupBy("token").count().collect()  # a row per word of the notices
     )
     order = {t: n for n, t in enumerate(sorted(vocabulary, key=lambda t: (counted.get(t, 0), t)))}
 
@@ -95,11 +112,13 @@ def notice_blocks(docs: DataFrame, id_col: str, notices: dict[str, str], contain
         ranked = sorted(row.tokens, key=order.get)
         needed = math.ceil(containment * len(ranked) - 1e-9)
         for place, token in enumerate(ranked[: len(ranked) - needed + 1]):
-            prefixes.append((row.label, ranked, needed, place, token))
+            prefixes.append((row.label, row.size, ranked, needed, place, token))
     prefix = spark.createDataFrame(
-        prefixes, "label string, notice array<string>, needed int, place int, token string"
+        prefixes, "label string, size int, notice array<string>, needed int, place int, token string"
     )
-    first = "|".join(sorted({p[4] for p in prefixes}))
+    first = sorted({p[5] for p in prefixes})
+    marks = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].isin(first))
+    windows = [_windows(size, sorted({p[5] for p in prefixes if p[1] == size})) for size in sorted({p[1] for p in prefixes})]
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
     ordered = F.transform(
         F.array_sort(F.transform("held", lambda t: F.struct(ranks[t].alias("rank"), t.alias("token")))), lambda x: x["token"]
@@ -108,12 +127,15 @@ def notice_blocks(docs: DataFrame, id_col: str, notices: dict[str, str], contain
     left_there = F.size("notice") - F.col("place")
     share = F.size(F.array_intersect("ordered", "notice")) / F.size("notice")
     return (
-        lines.where(F.col("block").rlike(f"(?i)(?:{first})"))
-        .withColumn("held", F.array_intersect(words_of(F.col("block")), known))
-        .where(F.size("held") >= min(p[2] for p in prefixes))
+        docs.where(F.col("text").rlike(f"(?i)(?:{'|'.join(first)})"))
+        .select(id_col, F.explode(F.array(words_of(F.col("text")))).alias("words"))  # computed once, though used by every size
+        .select(id_col, "words", F.explode(F.array(marks)).alias("marks"))
+        .select(id_col, F.explode(F.concat(*windows)).alias("window"))
+        .select(id_col, "window.*", F.array_intersect("window.block", known).alias("held"))
+        .where(F.size("held") >= min(p[3] for p in prefixes))
         .withColumn("ordered", ordered)
-        .select(id_col, "block", "ordered", F.posexplode("ordered").alias("nth", "token"))
-        .join(prefix, "token")
+        .select(id_col, "size", "block", "ordered", F.posexplode("ordered").alias("nth", "token"))
+        .join(F.broadcast(prefix), ["size", "token"])
         .where((F.size("ordered") >= F.col("needed")) & (F.least(left_here, left_there) + F.col("place") >= F.col("needed")))
         .withColumn("share", share)
         .where(F.col("share") >= containment - 1e-9)

@@ -19,6 +19,14 @@ LAST_BIN = 300
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_="
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567="
 HEX = "0123456789abcdef"
+# pattern, letters in order, how many; the first that fits a string is its encoding, else base64
+ENCODINGS = [
+    ("^[0-9]+$", "0123456789", 10),
+    ("^(?i:[0-9a-f]+)$", HEX, 16),
+    ("^[A-Z2-7]+=*$", BASE32, 32),
+    ("^(?=.*[0-9])(?:[a-z0-9]+|[A-Z0-9]+)$", "abcdefghijklmnopqrstuvwxyz0123456789", 36),
+    ("^[A-Za-z0-9]+$", BASE64[:62], 62),
+]
 
 SPANS = "array<struct<start:int,end:int,token:string>>"
 
@@ -58,14 +66,17 @@ def _total(values: Column) -> Column:
 def randomness(token: Column) -> Column:
     """How likely a random string of the token's encoding is to look at most this even, from 0 to 1.
 
-    The encoding is hexadecimal, base32 or base64, whichever fits first. Three tests look at
+    The encoding is the first of ``ENCODINGS`` that fits, as a key of few kinds of letters would look
+    uneven among all 64. Words without digits are no keys of 36 letters. Three tests look at
     the token under it: chi-squared uniformity of its letters, runs above and below the
     middle of the alphabet, and correlation between neighbours. Their squared normal scores
     add up to a chi-squared value with three degrees of freedom, whose upper tail is the result.
     """
-    alphabet = F.when(F.lower(token).rlike("^[0-9a-f]+$"), HEX).when(token.rlike("^[A-Z2-7]+=*$"), BASE32).otherwise(BASE64)
-    letters = F.when(alphabet == HEX, 16).when(alphabet == BASE32, 32).otherwise(64).cast("double")
-    text = F.when(alphabet == HEX, F.lower(token)).otherwise(token)
+    alphabet, letters = F.lit(BASE64), F.lit(64.0)
+    for pattern, own, size in reversed(ENCODINGS):
+        alphabet = F.when(token.rlike(pattern), own).otherwise(alphabet)
+        letters = F.when(token.rlike(pattern), float(size)).otherwise(letters)
+    text = F.when(letters.isin(16.0, 36.0), F.lower(token)).otherwise(token)
     codes = F.transform(F.split(text, ""), lambda c: F.instr(alphabet, c).cast("double"))
 
     def judge(x: Column) -> Column:  # x has the codes, the alphabet's size and the token's length

@@ -94,7 +94,8 @@ def measure(docs: DataFrame, common: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", language_col: str = "lang", common: int = 16,
-                  least_words: int = 50, letters_limit: float = 0.3, words_limit: float = 0.4) -> DataFrame:
+                  least_words: int = 50, letters_limit: float = 0.3, words_limit: float = 0.4,
+                  absence: float = 0.9) -> DataFrame:
     """Each document's measures, distances and verdict.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated runs of eight.
@@ -102,7 +103,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", language_col: str = "
     this and have ``least_words`` words; documents without a language count as one more.
     ``letters_distance`` and ``words_distance`` are Jensen-Shannon distances to them, null for
     shorter texts, whose histograms say little; ``kept`` is false where a distance is over its
-    limit. A null or empty text has no words and fails. Repeated rows are judged alike.
+    limit. The limit for words is at most ``absence`` of the distance that a text without any of its
+    language's common words has, so that texts in another language and bare word lists fail. A null or empty text has no words and fails. Repeated rows are judged alike.
     """
     texts = docs.select(F.col(id_col), F.col(language_col).alias("language"), F.coalesce("text", F.lit("")).alias("text"))
     measured = measure(texts, common_words(texts, common)).drop("text").withColumn(
@@ -113,6 +115,9 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", language_col: str = "
     references = measured.where(judged).groupBy(F.col("language").alias("of")).agg(
         means("letters", 6).alias("usual_letters"), means("frequent", common + 1).alias("usual_words")
     )
+    last = F.size("usual_words") - 1
+    without = F.transform("usual_words", lambda _, i: F.when(i == last, 1.0).otherwise(0.0))
+    references = references.withColumn("most", F.least(F.lit(words_limit), absence * divergence(without, F.col("usual_words"))))
     distance = lambda own, usual: F.when(F.col("n_words") >= least_words, divergence(F.col(own), F.col(usual)))
     return (
         measured.join(F.broadcast(references), F.col("language").eqNullSafe(F.col("of")), "left")
@@ -120,6 +125,6 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", language_col: str = "
         .withColumn("words_distance", distance("frequent", "usual_words"))
         .withColumn("kept", ~F.col("base_failed")
                     & (F.coalesce("letters_distance", F.lit(0.0)) <= letters_limit)
-                    & (F.coalesce("words_distance", F.lit(0.0)) <= words_limit))
+                    & (F.coalesce("words_distance", F.lit(0.0)) <= F.coalesce("most", F.lit(words_limit))))
         .select(id_col, *MEASURES, "base_failed", "kept", "letters_distance", "words_distance")
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (
-    decontaminate, language_id, license_scan, mixing, near_duplicates, quality_rules, repeats, resample, secret_scan,
-    url_filter,
+    alignment, clustering, decontaminate, language_id, license_scan, mixing, near_duplicates, packing, quality_rules,
+    repeats, resample, secret_scan, url_filter,
 )
 
 URL_RULES = [
@@ -109,3 +110,35 @@ def document_rates(spark: SparkSession, root: str) -> DataFrame:
     """How often to use every document so that small languages get a larger share of all words."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     return mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")))
+
+
+def _tokenizer(name: str, folder: str | None) -> bytes:
+    """A tokenizer's file from ``folder``, or from the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def document_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how usual its pairs of tokens are."""
+    aligned = alignment.align(
+        spark.read.parquet(f"{root}/documents.parquet"), _tokenizer("byte_bpe_50k.json", tokenizers),
+        _tokenizer("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    found = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    # Tokens have a byte at least, so two end together only as the last ones of a group.
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    packed = packing.pack(spark.read.parquet(f"{root}/documents.parquet"), _tokenizer("word_bpe_49k.json", tokenizers), end=1)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, its distance from the centroid, and a digest of that centroid."""
+    vectors = clustering.to_grid(spark.read.parquet(f"{root}/embeddings.parquet"), "embedding", size=64, scale=64)
+    return clustering.cluster(vectors).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))

@@ -47,20 +47,23 @@ def inner_tokens(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     return alone_a, alone_b
 
 
-def _listing(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, texts: np.ndarray) -> pa.Array:
+@functools.lru_cache(maxsize=1)
+def _numbers(count: int) -> pa.Array:
+    """The decimal ids below ``count``, each followed by a comma, a bar, a semicolon and nothing."""
+    return pa.array([f"{i}{sign}" for i in range(count) for sign in (",", "|", ";", "")], pa.large_string())
+
+
+def _listing(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, texts: np.ndarray, count: int) -> pa.Array:
     """The groups of each text as decimal ids. ``a_ends`` and ``b_ends`` mark the last tokens of groups; ``texts`` counts groups."""
     a_stops, b_stops = np.flatnonzero(a_ends) + 1, np.flatnonzero(b_ends) + 1
-    signs = np.zeros((len(a) + len(b), 11), np.uint8)
-    ids = np.arange(max(a.max(initial=0), b.max(initial=0)) + 1).astype("S10").view(np.uint8).reshape(-1, 10)
-    a_at = np.arange(len(a)) + np.append(0, b_stops)[np.cumsum(a_ends) - a_ends]
-    b_at = np.arange(len(b)) + a_stops[np.cumsum(b_ends) - b_ends] if len(b) else b
-    signs[a_at, :10], signs[a_at, 10] = ids[a], np.where(a_ends, ord("|"), ord(","))
-    signs[b_at, :10], signs[b_at, 10] = ids[b], np.where(b_ends, ord(";"), ord(","))
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.append(0, b_stops)[np.cumsum(a_ends) - a_ends]] = a * np.int64(4) + a_ends
+    order[np.arange(len(b)) + np.append(a_stops, 0)[np.cumsum(b_ends) - b_ends]] = b * np.int64(4) + 2 * b_ends
     stops = np.append(0, a_stops + b_stops)[texts]
-    signs[stops[1:][np.diff(stops) > 0] - 1, 10] = 0  # nothing follows a text's last group
-    used = np.append(0, np.cumsum((signs > 0).sum(1)))
-    return pa.Array.from_buffers(
-        pa.large_string(), len(texts) - 1, [None, pa.py_buffer(used[stops]), pa.py_buffer(signs[signs > 0])]).cast(pa.string())
+    order[stops[1:][np.diff(stops) > 0] - 1] += 1  # nothing follows a text's last group
+    _, offsets, data = _numbers(count).take(pa.array(order)).buffers()
+    at = np.frombuffer(offsets, np.int64, len(order) + 1)[stops]
+    return pa.Array.from_buffers(pa.large_string(), len(texts) - 1, [None, pa.py_buffer(at), data]).cast(pa.string())
 
 
 def align(docs: DataFrame, byte_level: bytes, sentence_pieces: bytes, id_col: str = "doc_id") -> DataFrame:
@@ -76,8 +79,7 @@ def align(docs: DataFrame, byte_level: bytes, sentence_pieces: bytes, id_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_values, b_values = tokens.byte_values(tokens.load(byte_level, True)), tokens.piece_values(tokens.load_pieces(sentence_pieces))
         a_sizes, b_sizes = np.array([len(v) for v in a_values]), np.array([len(v) for v in b_values])
-        a_words = tokens.lossless(tokens.byte_words(byte_level), a_values)
-        b_words = tokens.lossless(tokens.piece_words(sentence_pieces), b_values)
+        a_words, b_words = tokens.byte_words(byte_level), tokens.piece_words(sentence_pieces)
         a_known, b_known = {}, {}
         for piece in pieces(batches):
             data, offsets = utf8(pc.binary_join_element_wise(" ", piece.column("text").fill_null(""), ""))
@@ -99,7 +101,7 @@ def align(docs: DataFrame, byte_level: bytes, sentence_pieces: bytes, id_col: st
             links = pair // len(b_values) * (1 << 32) + pair % len(b_values)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(np.diff(a_at)), pa.array(np.diff(b_at)), pa.array(np.diff(texts)),
-                 _listing(a, b, a_ends, b_ends, texts), pa.ListArray.from_arrays(lists, pa.array(links)),
+                 _listing(a, b, a_ends, b_ends, texts, max(len(a_values), len(b_values))), pa.ListArray.from_arrays(lists, pa.array(links)),
                  pa.ListArray.from_arrays(lists, pa.array(times.astype(np.int32))), pa.array([piece.column("row")[0].as_py()] * len(size))],
                 ["id", "n_a", "n_b", "n_groups", "groups", "links", "times", "block"])
 

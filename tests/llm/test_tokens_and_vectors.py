@@ -14,7 +14,7 @@ from tests.llm.test_corpus_operators import ODD, prose, table
 TEXTS = [(i, prose(i, n=5 * i)) for i in range(60)] + [(1, prose(1, n=5)), *ODD] + [
     (200 + i, text) for i, text in enumerate([
         "It's   a\n\n  test.\tOK?!", "don'ts 'sand   x", "<|endoftext|> <s> </s>", "Σας ΣΑΣ é é ﬁ", "a▁b", "▁", " ",
-        "12 345,6", "x" * 5000, "日本語 テキスト。", "👩‍👩‍👧 ok", "\x00\x1c b!\x1c c", "end  ", "\r\n \r\n a", "ÀB c'd"])]
+        "12 345,6", "x" * 5000, "日本語 テキスト。", "👩‍👩‍👧 ok", "\x00\x1c b!\x1c c", "end  ", "end ", "\r\n \r\n a", "ÀB c'd"])]
 
 
 def content(name):

@@ -24,3 +24,20 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     if fs.exists(hdst):
         return False
     return bool(fs.rename(hsrc, hdst))
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies in ``folder``, in order; none if there is no such folder."""
+    fs, hpath = _fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folders, in one step that readers see whole or not at all."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)

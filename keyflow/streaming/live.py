@@ -100,22 +100,22 @@ def _job_dir(spark: SparkSession, job: str, state_dir: str | None) -> str:
     return state_dir or run_dir(spark, job)
 
 
-def _run(stream: DataFrame, folder: str, name: str) -> None:
-    run_into_table(stream, f"{folder}/result", f"{folder}/checkpoint", "update", True, name)
+def _run(stream: DataFrame, folder: str, name: str, key: str) -> None:
+    run_into_table(stream, f"{folder}/result", f"{folder}/checkpoint", [key], name=name)
 
 
 def live_mentions_per_user(spark: SparkSession, root: str, state_dir: str | None = None,
                            keyword: str = "kafka") -> DataFrame:
     """Keyword mention count per author, kept current; returns the result table."""
     folder = _job_dir(spark, "live_mentions", state_dir)
-    _run(mentions_stream(stream_posts(spark, root), keyword), folder, "live_mentions")
+    _run(mentions_stream(stream_posts(spark, root), keyword), folder, "live_mentions", "user_name")
     return change_log.read_current(spark, f"{folder}/result", ["user_name"], MENTIONS_SCHEMA)
 
 
 def live_hashtags_per_user(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Each author's distinct hashtags, kept current; returns the result table."""
     folder = _job_dir(spark, "live_hashtags", state_dir)
-    _run(hashtags_stream(stream_posts(spark, root)), folder, "live_hashtags")
+    _run(hashtags_stream(stream_posts(spark, root)), folder, "live_hashtags", "user_name")
     return change_log.read_current(spark, f"{folder}/result", ["user_name"], HASHTAGS_SCHEMA)
 
 
@@ -123,7 +123,7 @@ def live_hourly_mentions(spark: SparkSession, root: str, state_dir: str | None =
                          keyword: str = "bdxio") -> DataFrame:
     """Keyword posts per creation hour, kept current, late posts included."""
     folder = _job_dir(spark, "live_hourly", state_dir)
-    _run(hourly_mentions_stream(stream_posts(spark, root), keyword), folder, "live_hourly")
+    _run(hourly_mentions_stream(stream_posts(spark, root), keyword), folder, "live_hourly", "hour_key")
     return change_log.read_current(spark, f"{folder}/result", ["hour_key"], HOURLY_SCHEMA)
 
 
@@ -132,7 +132,7 @@ def live_posts_per_talk(spark: SparkSession, root: str, state_dir: str | None =
     """Keyword posts per talk hour joined to the live schedule, kept current."""
     folder = _job_dir(spark, "live_talks", state_dir)
     schedule = stream_table(spark, root, "schedule_log")
-    _run(talks_stream(stream_posts(spark, root), schedule, keyword), folder, "live_talks")
+    _run(talks_stream(stream_posts(spark, root), schedule, keyword), folder, "live_talks", "key")
     return change_log.read_current(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)
 
 
@@ -140,7 +140,7 @@ def live_schedule_table(spark: SparkSession, root: str, state_dir: str | None =
     """The current talk schedule, kept current with tombstones for deleted keys."""
     use_utc(spark)
     folder = _job_dir(spark, "live_schedule", state_dir)
-    _run(schedule_stream(stream_table(spark, root, "schedule_log")), folder, "live_schedule")
+    _run(schedule_stream(stream_table(spark, root, "schedule_log")), folder, "live_schedule", "key")
     return change_log.read_current(spark, f"{folder}/result", ["key"], SCHEDULE_SCHEMA)
 
 
@@ -177,7 +177,7 @@ def compact_result_tables(spark: SparkSession, root: str, state_dir: str | None
     """
     folder = _job_dir(spark, "live_talks", state_dir)
     live_posts_per_talk(spark, root, folder)
-    change_log.compact(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)
+    change_log.compact(spark, f"{folder}/result", ["key"])
     return change_log.read_current(spark, f"{folder}/result", ["key"], TALKS_SCHEMA)
 
 
@@ -198,18 +198,9 @@ def start_live(spark: SparkSession, root: str, result: str, state_dir: str,
     """Start a live job that keeps running: ``result`` is one of mentions,
     hashtags, hourly, talks or schedule. Returns the running query; read the
     result at any time with ``read_live``."""
-    from keyflow.streaming.runner import use_rocksdb
-
-    build, _, _ = _live_streams(spark, root)[result]
-    use_rocksdb(spark)
-    return (
-        build().writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: change_log.write_batch(b, i, f"{state_dir}/result"))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(processingTime=every)
-        .queryName(f"live_{result}")
-        .start()
-    )
+    build, key, _ = _live_streams(spark, root)[result]
+    return run_into_table(build(), f"{state_dir}/result", f"{state_dir}/checkpoint", key,
+                          until_caught_up=False, name=f"live_{result}", every=every)
 
 
 def read_live(spark: SparkSession, root: str, result: str, state_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from keyflow.sinks import change_log
 from keyflow.sinks.files import exists, rename
 from keyflow.sources.topics import stream_table
 from keyflow.streaming import live
-from keyflow.streaming.runner import run_into_table
+from keyflow.streaming.runner import retire, run_into_table
 
 log = logging.getLogger(__name__)
 
@@ -88,33 +89,45 @@ def print_posts(spark: SparkSession, root: str, state_dir: str | None = None,
     return spark.read.parquet(f"{folder}/printed").drop("batch_id")
 
 
+REPLAYED = ["mentions", "hashtags", "talks"]
+
+
 def replay_stream_results(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Rebuild the live results from the start of the topics, then stop.
 
-    A replay starts a new generation with a fresh checkpoint and empty result
-    tables, processes all input present at start, and then commits the
-    generation; readers move to it only once it is complete: ``serving.live_listings``
-    lists the results in the folder that ``current_generation`` names. Earlier
-    generations are left in place, no longer read.
+    A replay discards the progress of all jobs: it starts a new generation with a fresh checkpoint and
+    empty result tables, processes all input present at start, and then makes it the current one.
+    Readers move to it only once it is complete: ``serving.live_listings`` lists the results in the folder that
+    ``current_generation`` names. Earlier generations are retired then: no job resumes from their progress.
+    ``retired_generations`` lists their folders, for whoever clears the storage.
     """
     base = base or run_dir(spark, "live")
-    gens = f"{base}/_generations"
     folder = run_dir(spark, "live_generation")
     live.live_mentions_per_user(spark, root, f"{folder}/mentions")
     live.live_hashtags_per_user(spark, root, f"{folder}/hashtags")
     talks = live.live_posts_per_talk(spark, root, f"{folder}/talks")
-    spark.createDataFrame([(folder,)], "folder string").withColumn(
-        "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(gens)
+    earlier = _generations(spark, base)
+    spark.createDataFrame([(folder, time.time_ns())], "folder string, number long").write.mode("append").parquet(f"{base}/_generations")
+    for old in earlier:
+        for result in REPLAYED:
+            retire(spark, f"{old}/{result}/checkpoint")
     return talks
 
 
+def _generations(spark: SparkSession, base: str) -> list[str]:
+    """The folders of all finished replays, oldest first."""
+    if not exists(spark, f"{base}/_generations"):
+        return []
+    return [r["folder"] for r in spark.read.parquet(f"{base}/_generations").orderBy("number").collect()]  # one for each replay
+
+
 def current_generation(spark: SparkSession, base: str) -> str | None:
-    gens = f"{base}/_generations"
-    if not exists(spark, gens):
-        return None
-    row = spark.read.parquet(gens).orderBy(F.col("committed_at").desc()).first()
-    return row["folder"] if row else None
+    return next(iter(_generations(spark, base)[-1:]), None)
+
+
+def retired_generations(spark: SparkSession, base: str) -> list[str]:
+    """The folders that later replays have replaced."""
+    return _generations(spark, base)[:-1]
 
 
 def stream_fan_out(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -159,7 +172,7 @@ def stream_fan_out(spark: SparkSession, root: str, state_dir: str | None = None,
     }
     counts = []
     for name, (stream, key, ddl) in outputs.items():
-        run_into_table(stream, f"{folder}/{name}/result", f"{folder}/{name}/checkpoint", name=name)
+        run_into_table(stream, f"{folder}/{name}/result", f"{folder}/{name}/checkpoint", key, name=name)
         counts.append((name, change_log.read_current(spark, f"{folder}/{name}/result", key, ddl).count()))
     counts.append(("console", spark.read.parquet(decoded_dir).count()))
     return spark.createDataFrame(counts, "output string, n_rows bigint")
@@ -181,7 +194,7 @@ def stream_dedupe_posts(spark: SparkSession, root: str, state_dir: str | None =
         F.min_by(F.struct("topic", "partition", "offset"),
                  F.struct("timestamp", "partition", "offset")).alias("r")
     ).select("post_id", "r.topic", "r.partition", "r.offset")
-    run_into_table(with_id, f"{folder}/by_id", f"{folder}/checkpoint-by-id", name="dedupe_by_id")
+    run_into_table(with_id, f"{folder}/by_id", f"{folder}/checkpoint-by-id", ["post_id"], name="dedupe_by_id")
     no_id = posts.where(F.col("post_id").isNull()).select("topic", "partition", "offset", "post_id")
     copy_exactly_once(no_id, f"{folder}/no_id", f"{folder}/checkpoint-no-id")
     kept = change_log.read_current(
@@ -214,8 +227,9 @@ def windowed_mentions_watermark(
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "user_name", "n_posts")
     )
-    run_into_table(counts, f"{folder}/result", f"{folder}/checkpoint", name="windowed_mentions")
+    key = ["window_start", "window_end", "user_name"]
+    run_into_table(counts, f"{folder}/result", f"{folder}/checkpoint", key, name="windowed_mentions")
     return change_log.read_current(
-        spark, f"{folder}/result", ["window_start", "window_end", "user_name"],
+        spark, f"{folder}/result", key,
         "window_start timestamp, window_end timestamp, user_name string, n_posts bigint",
     )

@@ -76,12 +76,30 @@ def test_compaction_keeps_the_state_and_later_batches(spark, scratch):
 
     batch([("a", 1), ("b", 1), ("c", 1)], 0)
     batch([("a", 2), ("c", None)], 1)
-    assert change_log.compact(spark, root, ["k"], schema) == 1
+    assert change_log.compact(spark, root, ["k"]) == 1
     assert rows(change_log.read_current(spark, root, ["k"], schema)) == [("a", 2), ("b", 1)]
     batch([("c", 5), ("b", None)], 2)
     batch([("a", 2), ("c", None)], 1)  # a late retry of a batch the snapshot covers
     assert rows(change_log.read_current(spark, root, ["k"], schema)) == [("a", 2), ("c", 5)]
-    assert change_log.compact(spark, root, ["k"], schema) == 2
-    assert change_log.compact(spark, root, ["k"], schema) == 2
+    assert change_log.compact(spark, root, ["k"]) == 2
+    assert change_log.compact(spark, root, ["k"]) == 2
     assert rows(change_log.read_current(spark, root, ["k"], schema)) == [("a", 2), ("c", 5)]
     assert change_log.committed_rows(spark, root).count() == 2
+    batch([("a", 3)], 3)
+    opened = {f.split("attempt=")[1][:12] for f in change_log.committed_rows(spark, root).inputFiles()}
+    assert opened == {f"{2:012d}", f"{3:012d}"}  # the snapshot and the batch after it
+
+
+def test_only_changed_rows_are_written(spark, scratch):
+    root, schema = f"{scratch}/changed", "k string, n bigint"
+
+    def write(rows_, i):
+        df = spark.createDataFrame(rows_, schema).withColumn(change_log.TOMBSTONE, F.col("n").isNull())
+        change_log.write_batch(change_log.changed_rows(df, i, root, ["k"]), i, root)
+        return rows(change_log.committed_rows(spark, root).where(f"batch_id = {i}").select("k", "n"))
+
+    assert write([("a", 1), (None, 1), ("gone", None)], 0) == [("a", 1), (None, 1)]
+    assert write([("a", 1), (None, 2), ("never", None)], 1) == [(None, 2)]
+    assert write([("a", None), (None, 2)], 2) == [("a", None)]
+    assert write([("a", None), (None, 2)], 2) == [("a", None)]  # a retry writes the same rows again
+    assert rows(change_log.read_current(spark, root, ["k"], schema)) == [(None, 2)]

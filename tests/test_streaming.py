@@ -149,7 +149,10 @@ def test_replay_rebuilds_the_same_tables(spark, data_root, scratch):
     second = rows(pipes.replay_stream_results(spark, src, base))
     assert first == second == rows(posts.posts_per_talk(spark, src, "bdxio"))
     rebuilt = pipes.current_generation(spark, base)
-    assert rebuilt != generation
+    assert rebuilt != generation and pipes.retired_generations(spark, base) == [generation]
+    with pytest.raises(ValueError):
+        live.live_posts_per_talk(spark, src, f"{generation}/talks")
+    assert rows(live.live_posts_per_talk(spark, src, f"{rebuilt}/talks")) == second
     assert live_listings(spark, src, rebuilt).where("listing = 'talks'").count() == len(second)
 
 

@@ -83,7 +83,7 @@ def latest_user_profiles(spark: SparkSession, root: str, out: str | None = None)
 
     The profile of the post with the greatest CreatedAt wins (ties: greater post
     id, then later log time). An upsert merges the new winners with the table's
-    current rows by the same rule and writes a new table version.
+    current rows by the same rule and rewrites the parts of the table that change.
     """
     posts = load_posts(spark, root, fields=["User", "CreatedAt", "Id"]).where(
         F.col("post.User.Id").isNotNull() & F.col("post.CreatedAt").isNotNull()
@@ -241,9 +241,8 @@ def land_posts_table(spark: SparkSession, root: str, out: str | None = None) ->
     partitioned by creation day.
 
     When deliveries of one id differ, the one with the latest log time wins (ties:
-    higher partition, then offset). Each run writes a new table version merged with
-    the current one by the same rule, so rerunning on the same input changes
-    nothing.
+    higher partition, then offset). Each run merges its posts with the table by the same rule and
+    rewrites only the days that change, so rerunning on the same input writes nothing.
     """
     posts = load_posts(
         spark, root, fields=["Id", "CreatedAt", "User.Id", "User.Name", "Text", "HashtagEntities",
@@ -266,5 +265,5 @@ def land_posts_table(spark: SparkSession, root: str, out: str | None = None) ->
         F.struct("timestamp", "partition", "offset").alias("ord"),
     )
     out = out or f"{run_dir(spark, 'posts_table')}/posts"
-    merged = upsert(spark, rows, out, key=["post_id"], order="ord", payload="row", partition_by=["day"])
+    merged = upsert(spark, rows, out, key=["post_id"], order="ord", payload="row", partition_by="day")
     return merged.select("post_id", "row.*")

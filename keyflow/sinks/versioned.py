@@ -1,32 +1,44 @@
-"""Keyed tables updated by upsert, one immutable version per write.
+"""Keyed tables updated by upsert, which rewrites only the parts of the table that change.
 
-A write merges the current version with new rows, keeps one row per key by an
-ordering column, writes the result as ``version=<n+1>`` and then appends a commit
-row naming it. Readers take the highest committed version, so a failed write is
-never seen and rerunning a write on the same input yields the same rows.
+A table is cut into parts, by columns of its rows or by a hash of the key. Each upsert writes new files for
+the parts that gain, lose or change a row, then commits a version: a list that names the folder of every
+part, where unchanged parts keep the folder they have. Readers open the folders of the latest version, so a
+failed write is never seen. An upsert that changes no row commits nothing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyflow.sinks.files import exists
+from keyflow.sinks.files import mark, names
+
+PART = "_part"
+
+
+def current_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each part in the latest version, one entry for a part."""
+    versions = names(spark, f"{root}/_versions")
+    if not versions:
+        return {}
+    return dict(spark.read.parquet(f"{root}/_lists/{versions[-1]}").select("part", "folder").collect())
 
 
-def current_version(spark: SparkSession, root: str) -> int | None:
-    if not exists(spark, f"{root}/_commits"):
-        return None
-    row = spark.read.parquet(f"{root}/_commits").agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+def _commit(spark: SparkSession, root: str, parts: dict[str, str]) -> None:
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    spark.createDataFrame(list(parts.items()), "part string, folder string").coalesce(1).write.parquet(f"{root}/_lists/{version}")
+    mark(spark, f"{root}/_versions/{version}")
 
 
-def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
-    v = current_version(spark, root)
-    if v is None:
-        return None
-    return spark.read.schema(schema).parquet(f"{root}/version={v}")
+def _read(spark: SparkSession, root: str, parts: dict[str, str], schema: StructType) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(
+        *[f"{root}/data/{folder}/{PART}={part}" for part, folder in parts.items()]).select(*schema.names)
 
 
 def upsert(
@@ -36,32 +48,36 @@ def upsert(
     key: list[str],
     order: str,
     payload: str,
-    partition_by: list[str] | None = None,
+    partition_by: str | None = None,
+    parts: int = 64,
 ) -> DataFrame:
     """Merge ``rows`` (key columns, ``payload`` struct, ``order`` struct) into the
     table at ``root``; per key the row with the greatest ``order`` wins.
 
-    Returns the new version: key columns, the payload struct and the order struct.
+    The table's parts are the values of the payload's field ``partition_by``, or ``parts`` ranges of the
+    key's hash. Returns the new version: key columns, the payload struct and the order struct.
     """
-    incoming = rows.select(*key, payload, order)
-    existing = read_current(spark, root, incoming.schema)
-    if existing is not None:
-        incoming = incoming.unionByName(existing.select(*key, payload, order))
-    merged = incoming.groupBy(*key).agg(
-        F.max_by(F.struct(payload, order), order).alias("_w")
-    ).select(*key, F.col(f"_w.{payload}").alias(payload), F.col(f"_w.{order}").alias(order))
-    extra = []
-    if partition_by:
-        extra = [F.col(f"{payload}.{c}").alias(c) for c in partition_by]
-        merged = merged.select("*", *extra)
-    version = (current_version(spark, root) or 0) + 1
-    path = f"{root}/version={version}"
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark.createDataFrame([(version,)], "version long").withColumn(
-        "committed_at", F.current_timestamp()
-    ).write.mode("append").parquet(f"{root}/_commits")
-    table = spark.read.schema(merged.schema).parquet(path)
-    return table.drop(*partition_by) if partition_by else table
+    part = F.pmod(F.xxhash64(*key), F.lit(parts)) if partition_by is None else F.col(f"{payload}.{partition_by}")
+    winners = rows.groupBy(*key).agg(F.max_by(F.struct(payload, order), order).alias("_w")).select(
+        *key, f"_w.{payload}", f"_w.{order}")
+    winners = winners.withColumn(PART, F.coalesce(part.cast("string"), F.lit("none")))
+    held = current_parts(spark, root)
+    touched: set[str] = set()
+    if held:
+        known = _read(spark, root, held, winners.schema).select(
+            *[F.col(k).alias(f"_held_{k}") for k in key], F.col(order).alias("_held"), F.col(PART).alias("_from"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in key]
+        # Only keys, orders and parts of the table are read to find the rows that change it.
+        winners = winners.join(known, same_key, "left").where(F.col("_from").isNull() | (F.col(order) > F.col("_held"))).select(
+            *winners.columns, "_from").checkpoint()
+        moved = winners.select(F.explode(F.array(PART, "_from")).alias("part")).where("part is not null").distinct()
+        touched = {r["part"] for r in moved.collect()}  # one row for a part
+        kept = _read(spark, root, {p: f for p, f in held.items() if p in touched}, winners.drop("_from").schema)
+        winners = winners.drop("_from").unionByName(kept.join(winners.select(*key), key, "left_anti"))
+    if touched or not held:
+        folder = f"write=w{uuid.uuid4().hex}"
+        winners.write.partitionBy(PART).parquet(f"{root}/data/{folder}")
+        new = {n.removeprefix(f"{PART}="): folder for n in names(spark, f"{root}/data/{folder}") if n.startswith(PART)}
+        held = {p: f for p, f in held.items() if p not in touched} | new
+        _commit(spark, root, held)
+    return _read(spark, root, held, winners.schema).drop(PART)

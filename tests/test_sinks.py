@@ -1,10 +1,12 @@
 """Streams read every record once across restarts; sinks stay whole under failures."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.plans import enrolment, oracles, posts
-from keyflow.sinks import change_log, commit_log
+from keyflow.sinks import change_log, commit_log, versioned
 from keyflow.streaming import pipes
 from tests.compare import assert_same, duck, rows
 
@@ -103,3 +105,27 @@ def test_only_changed_rows_are_written(spark, scratch):
     assert write([("a", None), (None, 2)], 2) == [("a", None)]
     assert write([("a", None), (None, 2)], 2) == [("a", None)]  # a retry writes the same rows again
     assert rows(change_log.read_current(spark, root, ["k"], schema)) == [(None, 2)]
+
+
+@pytest.mark.parametrize("by", ["day", None])
+def test_upserts_rewrite_only_the_parts_that_change(spark, scratch, by):
+    root = f"{scratch}/table"
+
+    def merge(rows_):
+        df = spark.createDataFrame(rows_, "id long, row struct<day: string, v: int>, ord struct<t: int>")
+        return rows(versioned.upsert(spark, df, root, ["id"], "ord", "row", by, parts=4).select("id", "row.*"))
+
+    assert merge([(i, (f"d{i % 3}", 0), (1,)) for i in range(9)] + [(9, (None, 0), (1,))]) == [
+        *((i, f"d{i % 3}", 0) for i in range(9)), (9, None, 0)]
+    before = versioned.current_parts(spark, root)
+    merge([(i, (f"d{i % 3}", 7), (1,)) for i in range(9)])  # nothing newer
+    assert versioned.current_parts(spark, root) == before and len(os.listdir(f"{root}/data")) == 1
+    merged = merge([(1, ("d1", 5), (2,)), (10, ("d1", 5), (1,)), (4, ("d1", 5), (0,))])
+    after = versioned.current_parts(spark, root)
+    assert (1, "d1", 5) in merged and (10, "d1", 5) in merged and (4, "d1", 0) in merged and len(merged) == 11
+    changed = {p for p in after if after[p] != before.get(p)}
+    assert changed == {"d1"} if by else len(changed) <= 2
+    if by:
+        moved = merge([(0, ("d2", 1), (2,))])  # leaves its old part
+        assert (0, "d2", 1) in moved and len(moved) == 11
+        assert {p for p in after if after[p] != versioned.current_parts(spark, root)[p]} == {"d0", "d2"}

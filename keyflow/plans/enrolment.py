@@ -43,6 +43,11 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return enr.with_fields(enr.data_lines(read_table(spark, root, CSV)))
 
 
+def classify(lines: DataFrame) -> DataFrame:
+    """Split data lines, typed where possible, with their reject reason (null if good)."""
+    return enr.typed(lines.withColumn("reason", enr.reject_reason(lines)))
+
+
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every data line as 21 text fields, plus its field count; no quoting."""
     lines = _lines(spark, root)
@@ -57,8 +62,7 @@ def typed_projection(spark: SparkSession, root: str) -> DataFrame:
 
 def classified(spark: SparkSession, root: str) -> DataFrame:
     """Every data line, typed where possible, with its reject reason (null if good)."""
-    lines = _lines(spark, root)
-    return enr.typed(lines.withColumn("reason", enr.reject_reason(lines)))
+    return classify(_lines(spark, root))
 
 
 def good_records(spark: SparkSession, root: str) -> DataFrame:

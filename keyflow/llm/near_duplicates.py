@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from keyflow.llm.text import mix, pieces, shingles, utf8, words
 from keyflow.operators.graph import connected_components
 
-SYMBOLS = 32  # MinHash values in a signature, 16 bits of each
+SYMBOLS = 64  # MinHash values in a signature, 16 bits of each
 CHUNK = 4  # values in a chunk
-DISTANCE = 15  # two sets that share four fifths differ in more values once in 6,000 pairs
-_FACTORS = np.random.default_rng(32).integers(1, 2**62, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+DISTANCE = 31  # two sets that share four fifths differ in more values less than once in ten million pairs
+_FACTORS = np.random.default_rng(64).integers(1, 2**62, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = 1 << 18
 
 
@@ -51,7 +51,7 @@ def _symbol(signature: str, i: int) -> Column:
 def chunk_keys(signature: str) -> Column:
     """Keys of which two signatures share one if they differ in at most ``DISTANCE`` values.
 
-    Of eight chunks, one then has at most one differing value. Leaving out each value of
+    Of sixteen chunks, one then has at most one differing value. Leaving out each value of
     each chunk in turn lists everything that such a chunk can still agree on.
     """
     return F.array(*[
@@ -83,7 +83,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
     kind = pairs.schema["a"].dataType.simpleString()
     return both.select("a", "b", "text_a", "text_b").mapInArrow(
         functools.partial(_confirm, size, similarity), f"a {kind}, b {kind}"
-    ).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    ).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
 
 
 def _tally(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +150,58 @@ def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def followed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups of ``members`` (id) that links (src, dst) from each to one leader, without circles, make up.
+
+    Every member takes its leader's leader until nobody's changes, which takes as many rounds as the
+    logarithm of the longest chain. The smallest id then names a group, as ``component``.
+    """
+    up = members.join(links.withColumnRenamed("src", "id"), "id", "left").select(
+        "id", F.coalesce("dst", "id").alias("up")).checkpoint()
+    moved = True
+    while moved:
+        further = up.select(F.col("id").alias("up"), F.col("up").alias("top"))
+        up = up.join(further, "up").select("id", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")).checkpoint()
+        moved = not up.where("moved").isEmpty()
+    names = up.groupBy("up").agg(F.min("id").alias("component"))
+    return up.join(names, "up").select("id", "component").checkpoint()
+
+
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a partition's edges with the smallest node that these edges connect it to."""
+    up: dict = {}
+
+    def top(node):
+        while up.setdefault(node, node) != node:
+            up[node] = node = up[up[node]]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist()):
+            a, b = top(a), top(b)
+            up[max(a, b)] = min(a, b)
+        kinds = batch.schema.types
+    if up:
+        yield pa.RecordBatch.from_arrays([pa.array(up, kinds[0]), pa.array([top(node) for node in up], kinds[0])], ["id", "top"])
+
+
+def connected(edges: DataFrame) -> DataFrame:
+    """The nodes of ``edges`` (src, dst) with the smallest node each is connected to, as ``whole``.
+
+    Every partition first connects its own edges; what then still differs between partitions, if
+    anything, is left to the general algorithm.
+    """
+    kind = edges.schema["src"].dataType.simpleString()
+    tops = edges.mapInArrow(_trees, f"id {kind}, top {kind}").groupBy("id").agg(F.collect_set("top").alias("tops")).checkpoint()
+    open_ = tops.where(F.size("tops") > 1).select(F.explode("tops").alias("src"), F.array_min("tops").alias("dst")).distinct().checkpoint()
+    found = tops.select("id", F.array_min("tops").alias("whole"))
+    if open_.isEmpty():
+        return found
+    merged = connected_components(open_.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), open_)
+    return found.join(merged.select(F.col("id").alias("whole"), "component"), "whole", "left").select(
+        "id", F.coalesce("component", "whole").alias("whole"))
+
+
 def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups after further links (src, dst) between their documents.
 
@@ -159,8 +211,7 @@ def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
         F.col("own").alias("src"), F.col("other").alias("dst")).distinct().checkpoint()
     if edges.isEmpty():
         return groups
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    merged = connected_components(ends, edges).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    merged = connected(edges).select(F.col("id").alias("component"), "whole")
     return groups.join(merged, "component", "left").select(
         "id", F.coalesce("whole", "component").alias("component")).checkpoint()
 
@@ -170,9 +221,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
 
     Documents are linked if their sets of ``size``-word shingles share ``similarity`` of their union, and
     a group is all that links connect. Equal sets are one class from the start. Signatures of
-    32 MinHash values are joined on chunk keys that no pair within the distance limit can miss.
+    64 MinHash values are joined on chunk keys that no pair within the distance limit can miss.
     In each key the class that shares most keys with others leads, as it is near the middle of
-    its group: every class is compared in full with its nearest leader. Only where a key still spans several groups are the classes outside its largest
+    its group: every class is compared in full with its nearest leader, which ranks above it, so the links form
+    no circle. Only where a key still spans several groups are the classes outside its largest
     group compared with the others, found by an exact prefix-filter join: first each with the
     nearest class of every other group, then with those of groups it still isn't linked to.
 
@@ -194,22 +246,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
         F.max(F.struct("weight", "id"))["id"].alias("leader")).checkpoint()
     led = shared.join(leaders, "key")
     near = measured(led.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), classes)
-    near = near.groupBy("a").agg(F.min(F.struct("distance", "b"))["b"].alias("b"))
+    near = near.groupBy("a").agg(F.min(F.struct("distance", "b"))["b"].alias("b")).checkpoint()
     involved = shared.select("id").distinct()
     texts = named.join(involved, "id").dropDuplicates(["id"]).checkpoint()
-    groups = connected_components(involved, confirmed(near, texts, size, similarity))
+    groups = followed(involved, confirmed(near, texts, size, similarity))
 
     labelled = shared.join(groups.select("id", F.col("component").alias("label")), "id")
     largest = labelled.groupBy("key", "label").count().groupBy("key").agg(
         F.max(F.struct("count", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").checkpoint()
     contested = labelled.join(largest, "key").groupBy("id", "label").agg(
-        F.bool_or(F.col("label") != F.col("largest")).alias("minor"))
+        F.bool_or(F.col("label") != F.col("largest")).alias("minor")).checkpoint()
     pairs = measured(remaining_pairs(contested, texts, size, similarity), classes).checkpoint()
     nearest = across(pairs, groups).groupBy("a", "other").agg(
         F.min(F.struct("distance", "b"))["b"].alias("b")).select("a", "b").checkpoint()
     groups = joined(groups, confirmed(nearest, texts, size, similarity))
-    rest = across(pairs, groups).select("a", "b").join(nearest, ["a", "b"], "left_anti")
+    rest = across(pairs, groups).select("a", "b").join(nearest, ["a", "b"], "left_anti").checkpoint()
     groups = joined(groups, confirmed(rest, texts, size, similarity))
 
     first = classes.join(groups, "id", "left").select("same", "n", F.coalesce("component", "id").alias("component")).checkpoint()

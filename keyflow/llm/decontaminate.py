@@ -77,15 +77,15 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     of the whole document; an item with fewer words must stand there whole. The benchmark is
     taken in blocks of about ``block_chars`` characters, each sent to all tasks, and the
     documents are read once for each block and never shuffled. Case is ignored. Items and documents that are null or
-    have no words match nothing. Repeated rows are found as often as they occur.
+    have no words match nothing. Ids may be of any type and null. Repeated rows are found as often as they occur.
     """
     spark = docs.sparkSession
     schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, " \
              f"{item_col} {benchmark.schema[item_col].dataType.simpleString()}, share double"
     texts = docs.select(F.col(id_col).alias("id"), F.lower("text").alias("text"))
+    item_type = benchmark.select(item_col).limit(0).toArrow().schema.field(0).type
     found = []
     for block in _blocks(benchmark.select(item_col, F.lower("text").alias("text")).where(F.col("text").isNotNull()), block_chars):
-        item_type = pa.int64() if isinstance(block[0][0], int) else pa.string()
         search = functools.partial(_search, ItemIndex(block, size), containment, [id_col, item_col, "share"], item_type)
         found.append(texts.mapInArrow(search, schema))
     return functools.reduce(DataFrame.unionAll, found) if found else spark.createDataFrame([], schema)

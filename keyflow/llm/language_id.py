@@ -61,7 +61,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame, sample: int = 4000, contexts: int = 16_384) -> ContextTrees:
-    """Count byte contexts in about ``sample`` texts of each language, chosen by a hash of the text.
+    """Count byte contexts in about ``sample`` texts of each language, each row with the same chance.
 
     ``labelled`` has ``text`` and ``language``. The trees of all languages together keep the most
     frequent contexts, ``contexts`` divided by the number of languages, so the model's size is
@@ -71,7 +71,7 @@ def learn(labelled: DataFrame, sample: int = 4000, contexts: int = 16_384) -> Co
     labelled = labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
     share = labelled.groupBy("language").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
     chosen = labelled.join(F.broadcast(share), "language").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+        F.rand(7) < F.col("share"))
     counts = (
         chosen.select("language", "text").mapInArrow(_count, "language string, gram long, n long")
         .groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()  # bounded by the sample

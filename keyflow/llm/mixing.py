@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -10,18 +12,20 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.quality_rules import GAP
 
+log = logging.getLogger(__name__)
+
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, id_col: str, sample: int, features: int) -> tuple[DataFrame, list[str]]:
     """Each document's word count and its probability of belonging to each domain, and the domains' names.
 
     A naive Bayes model over hashed words learns from about ``sample`` texts of each domain in
-    ``labelled`` (``text`` and ``domain``), chosen by a hash of the text.
+    ``labelled`` (``text`` and ``domain``), each row with the same chance.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), GAP), "").alias("words")
     labelled = labelled.where(F.col("text").isNotNull() & F.col("domain").isNotNull())
     share = labelled.groupBy("domain").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("share"))
     chosen = labelled.join(F.broadcast(share), "domain").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000).select("domain", words)
+        F.rand(7) < F.col("share")).select("domain", words).checkpoint()
     indexer = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(chosen)
     hashing = HashingTF(numFeatures=features, inputCol="words", outputCol="features")
     model = NaiveBayes(smoothing=0.1).fit(hashing.transform(indexer.transform(chosen)))
@@ -51,12 +55,16 @@ def mix(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", targets: d
     ``targets`` maps domains to weights, 0 if missing; without it a domain's target is its present
     share to the power ``flatten``, which lifts small domains. Returns the id column, ``n_words``,
     ``domain`` (the likeliest), ``posterior`` and ``rate``. Null and empty texts have no words and
-    no influence. Without labelled texts every rate is 1.
+    no influence. Without labelled texts every rate is 1. A target for a domain that no labelled text has is an
+    error; targets still missed after ``rounds`` are logged.
     """
     if labelled.where(F.col("text").isNotNull() & F.col("domain").isNotNull()).isEmpty():
         return docs.select(id_col, F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("string").alias("domain"),
                            F.lit(None).cast("double").alias("posterior"), F.lit(1.0).alias("rate"))
     scored, domains = domain_posteriors(docs, labelled, id_col, sample, features)
+    unknown = sorted(d for d, weight in (targets or {}).items() if weight > 0 and d not in domains)
+    if unknown:
+        raise ValueError(f"no labelled text belongs to the target domains {unknown}")
     scored = scored.checkpoint()
 
     def totals(weights: list[float]) -> list[float]:
@@ -74,6 +82,8 @@ def mix(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", targets: d
             break
         weights = [x + (w - n) / max(p, 1.0) for x, w, n, p in zip(weights, wanted, reached, present)]
         reached = totals(weights)
+    else:
+        log.warning("targets missed after %d rounds: %s", rounds, {d: (w, n) for d, w, n in zip(domains, wanted, reached)})
     best = F.array_max("posterior")
     return scored.select(
         id_col, "n_words", F.get(F.lit(domains), (F.array_position("posterior", best) - 1).cast("int")).alias("domain"),

@@ -17,6 +17,7 @@ from keyflow.operators.graph import connected_components
 SYMBOLS = 64  # MinHash values in a signature, 16 bits of each
 CHUNK = 4  # values in a chunk
 DISTANCE = 31  # two sets that share four fifths differ in more values less than once in ten million pairs
+LOW_DISTANCE = 26  # the same for the last two bits of the values, once in six million pairs
 _FACTORS = np.random.default_rng(64).integers(1, 2**62, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SKETCH = 1 << 18
 
@@ -64,6 +65,12 @@ def _distance(a: str, b: str) -> Column:
     return functools.reduce(Column.__add__, [(_symbol(a, i) != _symbol(b, i)).cast("int") for i in range(SYMBOLS)])
 
 
+def _low_distance(a: Column, b: Column) -> Column:
+    """How many of 32 pairs of bits differ."""
+    bits = a.bitwiseXOR(b)
+    return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+
 def _confirm(size: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text_a"):
         (a, at), (b, bt) = _sets(piece, "text_a", size), _sets(piece, "text_b", size)
@@ -103,11 +110,15 @@ def _prefixes(size: int, similarity: float, counts: np.ndarray, batches: Iterato
             own = own[np.lexsort((own, counts[(own % np.uint64(_SKETCH)).astype(np.int64)]))]
             length = len(own) - math.ceil(similarity * len(own) - 1e-9) + 1
             rows.append(np.full(length, i)), places.append(np.arange(length)), tokens.append(own[:length])
-        taken = piece.select(["id", "label", "minor"]).take(pa.array(np.concatenate(rows)))
+        values = np.frombuffer(b"".join(piece.column("signature").to_pylist()), np.uint16).reshape(-1, 2, SYMBOLS // 2)
+        low = ((values & 3).astype(np.uint64) << np.arange(0, SYMBOLS, 2, dtype=np.uint64)).sum(2, dtype=np.uint64).view(np.int64)
+        taken = pa.RecordBatch.from_arrays(
+            [*piece.select(["id", "label", "minor"]).columns, pa.array(low[:, 0]), pa.array(low[:, 1])], ["id", "label", "minor", "first", "second"]
+        ).take(pa.array(np.concatenate(rows)))
         lengths = np.diff(at)[np.concatenate(rows)]
         yield pa.RecordBatch.from_arrays(
             [*taken.columns, pa.array(lengths), pa.array(np.concatenate(places)), pa.array(np.concatenate(tokens).view(np.int64))],
-            ["id", "label", "minor", "n", "place", "token"])
+            [*taken.schema.names, "n", "place", "token"])
 
 
 def remaining_pairs(contested: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -115,7 +126,8 @@ def remaining_pairs(contested: DataFrame, texts: DataFrame, size: int, similarit
 
     An exact prefix-filter join: with shingles ordered rarest first, two similar sets share
     one among their first fifth, and enough can follow after the first that they share.
-    ``contested`` has id, label and minor; at least one document of a pair is minor.
+    ``contested`` has id, label, minor and signature; at least one document of a pair is minor. Pairs whose signatures
+    already differ in over ``LOW_DISTANCE`` values by the last two bits are left out.
     """
     held = texts.join(contested, "id")
     counts = np.zeros(_SKETCH, np.int64)
@@ -123,12 +135,13 @@ def remaining_pairs(contested: DataFrame, texts: DataFrame, size: int, similarit
     tally = tally.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # a row for each bucket at most
     counts[tally["bucket"].to_numpy()] = tally["n"].to_numpy()
     kind = texts.schema["id"].dataType.simpleString()
-    prefix = held.select("id", "label", "minor", "text").mapInArrow(
+    prefix = held.select("id", "label", "minor", "signature", "text").mapInArrow(
         functools.partial(_prefixes, size, similarity, counts),
-        f"id {kind}, label {kind}, minor boolean, n long, place long, token long").checkpoint()
+        f"id {kind}, label {kind}, minor boolean, first long, second long, n long, place long, token long").checkpoint()
     a, b = prefix.where("minor").alias("a"), prefix.alias("b")
+    differing = functools.reduce(Column.__add__, [_low_distance(F.col(f"a.{half}"), F.col(f"b.{half}")) for half in ("first", "second")])
     follow = 1 + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) - 1
-    return a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.label") != F.col("b.label"))
+    return a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.label") != F.col("b.label")) & (differing <= LOW_DISTANCE)
                   & (follow * (1 + similarity) >= similarity * (F.col("a.n") + F.col("b.n")) - 1e-6)
                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
@@ -256,7 +269,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
         F.max(F.struct("count", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1").checkpoint()
     contested = labelled.join(largest, "key").groupBy("id", "label").agg(
-        F.bool_or(F.col("label") != F.col("largest")).alias("minor")).checkpoint()
+        F.bool_or(F.col("label") != F.col("largest")).alias("minor")).join(classes.select("id", "signature"), "id").checkpoint()
     pairs = measured(remaining_pairs(contested, texts, size, similarity), classes).checkpoint()
     nearest = across(pairs, groups).groupBy("a", "other").agg(
         F.min(F.struct("distance", "b"))["b"].alias("b")).select("a", "b").checkpoint()

@@ -25,7 +25,7 @@ def _grams(piece: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
 def log_ratios(docs: DataFrame, ids: np.ndarray, id_col: str) -> np.ndarray:
     """The log ratio of each n-gram bucket's probability among the examples and in the whole corpus.
 
-    Every document counts for the corpus, those with the given ids for the target. Both are counted in
+    Every document counts for the corpus, those whose id has one of the given hashes for the target. Both are counted in
     one pass, which sends a row for each used bucket of a partition. The ratio is drawn towards 1
     where few examples are expected.
     """
@@ -33,7 +33,7 @@ def log_ratios(docs: DataFrame, ids: np.ndarray, id_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
         for piece in pieces(batches):
-            good = np.isin(piece.column("id").fill_null(-1).to_numpy(), ids)
+            good = np.isin(piece.column("id").to_numpy(), ids)
             for buckets, offsets in _grams(piece):
                 raw += np.bincount(buckets, minlength=BUCKETS)
                 target += np.bincount(buckets[np.repeat(good, np.diff(offsets))], minlength=BUCKETS)
@@ -42,7 +42,7 @@ def log_ratios(docs: DataFrame, ids: np.ndarray, id_col: str) -> np.ndarray:
             [pa.array(used.astype(np.int32)), pa.array(raw[used]), pa.array(target[used])], ["bucket", "raw", "target"])
 
     counts = (
-        docs.select(F.col(id_col).cast("long").alias("id"), "text").mapInArrow(count, "bucket int, raw long, target long")
+        docs.select(F.xxhash64(id_col).alias("id"), "text").mapInArrow(count, "bucket int, raw long, target long")
         .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()  # a row for each bucket
     )
     out = np.zeros(BUCKETS, np.float32)
@@ -55,7 +55,7 @@ def log_ratios(docs: DataFrame, ids: np.ndarray, id_col: str) -> np.ndarray:
 def measure(docs: DataFrame, ratios: np.ndarray, ids: np.ndarray, id_col: str) -> DataFrame:
     """The log ratios of each document's average and least typical passage of three words.
 
-    Adds the number of passages, and whether the document is one of the examples with the given ids.
+    Adds the number of passages, and whether the document is one of the examples, given by hashes of their ids.
     """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,13 +75,13 @@ def measure(docs: DataFrame, ratios: np.ndarray, ids: np.ndarray, id_col: str) -
             if len(full):
                 worst[full] = np.minimum.reduceat(total[ends] - total[starts], offsets[full])
             passages = np.where(n > 0, np.maximum(n - PASSAGE + 1, 1), 0)
-            example = np.isin(piece.column("key").fill_null(-1).to_numpy(), ids)
+            example = np.isin(piece.column("key").to_numpy(), ids)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), *map(pa.array, (average, worst, passages, example))],
                 [id_col, "average", "worst", "passages", "example"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(id_col).cast("long").alias("key"), "text").mapInArrow(
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), "text").mapInArrow(
         weigh, f"{id_col} {kind}, average double, worst double, passages long, example boolean")
 
 
@@ -121,8 +121,8 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", example
     share an id and text are judged alike.
     """
     labels = labels.where(F.col("good").isNotNull()).groupBy(id_col).agg(F.min("good").alias("good"))
-    chosen = labels.where("good").select(id_col).dropna().orderBy(F.xxhash64(id_col)).limit(examples)
-    ids = chosen.toArrow()[id_col].to_numpy().astype(np.int64)
+    own_id = F.xxhash64(F.col(id_col).cast(docs.schema[id_col].dataType)).alias("id")
+    ids = labels.where("good").dropna().select(own_id).orderBy("id").limit(examples).toArrow()["id"].to_numpy()
     ids = np.delete(ids, np.s_[1::5])
     measured = measure(docs, log_ratios(docs, ids, id_col), ids, id_col).checkpoint()
     held_out = measured.where("not example").join(labels.where("good"), id_col)

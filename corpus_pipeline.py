@@ -1,17 +1,24 @@
-"""Turn a table of raw documents into a training corpus, one written stage at a time."""
+"""Turn a table of raw documents into a training corpus, one written stage at a time.
+
+Every stage keeps rows without a ``doc_id`` or without a text, and passes on further columns of any name.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import decontaminate, mixing, near_duplicates, queries, resample, secret_scan
 from keyflow.session import run_dir
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id isn't listed; those without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(_columns(docs))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,14 +41,18 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     found = secret_scan.scan_secrets(docs, "_secrets")
     spans = F.concat(*[f"_secrets.{kind}" for kind in ("assign", "access", "hex", "random")])
     text = F.when(F.size(spans) > 0, secret_scan.remove_secrets(F.col("text"), spans)).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(_columns(docs))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``rate``, the number of times to use it for the target mix of languages."""
+    """Add each document's ``rate``, the number of times to use it for the target mix of languages.
+
+    A column ``rate`` that the documents already have is replaced.
+    """
     rates = mixing.mix(docs, docs.select("text", F.col("lang").alias("domain")))
-    rates = rates.groupBy(F.col("doc_id").alias("_id")).agg(F.first("rate").alias("rate"))
-    return docs.join(rates, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(*docs.columns, "rate")
+    rates = rates.groupBy("doc_id").agg(F.first("rate").alias("rate")).alias("r")
+    own = [F.col(f"d.`{c}`") for c in docs.columns if c != "rate"]
+    return docs.alias("d").join(rates, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")), "left").select(*own, "r.rate")
 
 
 STAGES = [

@@ -12,6 +12,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.ordering import global_position
+
 
 def language_classifier(train: DataFrame, test: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Multinomial naive Bayes over TF-IDF of words and word pairs of the text.
@@ -45,18 +47,17 @@ def recommend_unused(usage: DataFrame, k: int = 10, rank: int = 16, max_iter: in
     ``usage`` has user, item and n (a count). Each user is first asked for ``2k``
     items; users left with fewer than ``k`` unused ones (they used many of their
     best items) are asked again for four times as many, until every user has
-    ``k`` unused items or has been scored against every item. The result is exact,
+    ``k`` unused items or has been scored against every item. Users and items are numbered in their
+    order by distributed sorts. The result is exact,
     and no user is scored against all items unless their usage requires it.
     """
-    users = StringIndexer(inputCol="user", outputCol="u").fit(usage)
-    items = StringIndexer(inputCol="item", outputCol="i").fit(usage)
-    data = items.transform(users.transform(usage)).select(
-        F.col("u").cast("int"), F.col("i").cast("int"), F.col("n").cast("float"), "user", "item"
-    ).checkpoint()
+    user_names = global_position(usage.select("user").distinct(), [F.col("user")], "u").withColumn("u", F.col("u").cast("int"))
+    item_names = global_position(usage.select("item").distinct(), [F.col("item")], "i").withColumn("i", F.col("i").cast("int"))
+    data = usage.join(user_names, "user").join(item_names, "item").select("u", "i", F.col("n").cast("float").alias("n")).checkpoint()
     als = ALS(userCol="u", itemCol="i", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=max_iter,
               regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(data)
-    n_items = len(items.labels)
+    n_items = item_names.count()
     used = data.select("u", "i")
     pending = data.select("u").distinct()
     n = min(2 * k, n_items)
@@ -76,8 +77,6 @@ def recommend_unused(usage: DataFrame, k: int = 10, rank: int = 16, max_iter: in
         if n >= n_items or pending.isEmpty():
             break
         n = min(4 * n, n_items)
-    user_names = data.select("u", "user").distinct()
-    item_names = data.select("i", "item").distinct()
     return found.join(user_names, "u").join(item_names, "i").select(
         "user", "item", F.col("score").cast("double"), F.col("rank").cast("int")
     )

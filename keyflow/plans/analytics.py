@@ -123,26 +123,36 @@ def user_name_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _hour_tag_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts carrying each tag per hour key; a tag repeated in a post counts once."""
-    return post_tags(with_hour_key(load_posts(spark, root, fields=["CreatedAt", "HashtagEntities"]))).groupBy("hour_key", "tag").agg(
+def _in_talks(posts: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The posts of hours in which a talk starts."""
+    return posts.join(schedule.select(F.col("key").alias("hour_key")), "hour_key", "left_semi")
+
+
+def _hour_tag_counts(spark: SparkSession, root: str, schedule: DataFrame | None = None) -> DataFrame:
+    """Posts carrying each tag per hour key, of the scheduled hours if given; a tag repeated in a post counts once."""
+    posts = with_hour_key(load_posts(spark, root, fields=["CreatedAt", "HashtagEntities"]))
+    return post_tags(_in_talks(posts, schedule) if schedule else posts).groupBy("hour_key", "tag").agg(
         F.count(F.lit(1)).alias("n_posts")
     )
 
 
 def hashtag_trends_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Posts carrying each hashtag per creation hour, dense-ranked within the hour."""
+    """Posts carrying each hashtag per creation hour, dense-ranked within the hour.
+
+    Only the distinct counts of an hour are ranked, of which there are few however many tags it has.
+    """
     counts = _hour_tag_counts(spark, root)
     w = Window.partitionBy("hour_key").orderBy(F.col("n_posts").desc())
-    return counts.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    ranks = counts.select("hour_key", "n_posts").distinct().withColumn("rank", F.row_number().over(w).cast("int"))
+    return counts.join(ranks, ["hour_key", "n_posts"]).select("hour_key", "tag", "n_posts", "rank")
 
 
 def top_hashtags_per_talk(spark: SparkSession, root: str, top: int = 3) -> DataFrame:
     """The ``top`` most used tags in each live talk's hour (all posts)."""
     schedule = load_schedule(spark, root)
-    counts = _hour_tag_counts(spark, root)
-    talks = counts.join(schedule, counts["hour_key"] == schedule["key"]).select(
-        schedule["key"], schedule["value"].alias("talk"), "tag", "n_posts"
+    counts = _hour_tag_counts(spark, root, schedule)
+    talks = counts.join(schedule.withColumnRenamed("key", "hour_key"), "hour_key").select(
+        F.col("hour_key").alias("key"), F.col("value").alias("talk"), "tag", "n_posts"
     )
     w = Window.partitionBy("key").orderBy(F.col("n_posts").desc(), F.col("tag"))
     return talks.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
@@ -151,15 +161,15 @@ def top_hashtags_per_talk(spark: SparkSession, root: str, top: int = 3) -> DataF
 def talk_engagement(spark: SparkSession, root: str, keyword: str = "bdxio") -> DataFrame:
     """Posts, keyword posts, distinct authors and retweets in each live talk's hour."""
     posts = with_hour_key(load_posts(spark, root, fields=["CreatedAt", "Text", "User.Id", "Retweet"]))
-    hourly = posts.groupBy("hour_key").agg(
+    schedule = load_schedule(spark, root)
+    hourly = _in_talks(posts, schedule).groupBy("hour_key").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(contains_keyword(F.col("post.Text"), keyword)).alias("n_keyword_posts"),
         F.countDistinct("post.User.Id").alias("n_authors"),
         F.count_if(F.coalesce(F.col("post.Retweet"), F.lit(False))).alias("n_retweets"),
     )
-    schedule = load_schedule(spark, root)
-    return hourly.join(schedule, hourly["hour_key"] == schedule["key"]).select(
-        schedule["key"], schedule["value"].alias("talk"),
+    return hourly.join(schedule.withColumnRenamed("key", "hour_key"), "hour_key").select(
+        F.col("hour_key").alias("key"), F.col("value").alias("talk"),
         "n_posts", "n_keyword_posts", "n_authors", "n_retweets",
     )
 

@@ -1,5 +1,7 @@
 """Distributed numbering keeps every row, also over many partitions."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordering import global_position, position_within
@@ -24,3 +26,20 @@ def test_positions_within_groups_have_no_gaps(spark):
     sizes = {r["group"]: tuple(r)[1:] for r in got.groupBy("group").agg(
         F.count("*"), F.countDistinct("position"), F.max("position")).collect()}
     assert sizes == {"hot": (200_000,) * 3, None: (100_000,) * 3}
+
+
+def test_versions_of_one_hot_key_are_found_by_several_tasks(spark):
+    from keyflow.operators.history import versions
+
+    rng, log = random.Random(2), []
+    for i in range(3000):  # made-up titles; nine tenths of the changes are of one key
+        log.append(("hot" if i % 10 else f"k{i % 7}", rng.choice(["a", "b", None]), i, i))
+    want, last = {}, {}
+    for key, value, offset, at in log:
+        if key not in last or last[key] != value:
+            want.setdefault(key, []).append((value, at))
+        last[key] = value
+    changes = spark.createDataFrame(log, "key string, value string, offset long, timestamp long").repartition(8)
+    got = {(r.key, r.version): (r.title, r.valid_from, r.valid_to, r.is_current) for r in versions(changes).collect()}
+    assert got == {(key, i + 1): (*runs[i], runs[i + 1][1] if i + 1 < len(runs) else None, i + 1 == len(runs))
+                   for key, runs in want.items() for i in range(len(runs))}

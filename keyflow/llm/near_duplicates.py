@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     a group is all that links connect. Equal sets are one class from the start. Signatures of
     64 MinHash values are joined on chunk keys that no pair within the distance limit can miss.
     In each key the class that shares most keys with others leads, as it is near the middle of
-    its group: every class is compared in full with its nearest leader, which ranks above it, so the links form
+    its group: every class is compared in full with the leader it shares most keys with, which ranks above it, so the links form
     no circle. Only where a key still spans several groups are the classes outside its largest
     group compared with the others, found by an exact prefix-filter join: first each with the
     nearest class of every other group, then with those of groups it still isn't linked to.
@@ -258,8 +258,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     leaders = shared.join(central, "id").groupBy("key").agg(
         F.max(F.struct("weight", "id"))["id"].alias("leader")).checkpoint()
     led = shared.join(leaders, "key")
-    near = measured(led.where("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), classes)
-    near = near.groupBy("a").agg(F.min(F.struct("distance", "b"))["b"].alias("b")).checkpoint()
+    near = led.where("id != leader").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count()
+    near = near.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")).checkpoint()
     involved = shared.select("id").distinct()
     texts = named.join(involved, "id").dropDuplicates(["id"]).checkpoint()
     groups = followed(involved, confirmed(near, texts, size, similarity))

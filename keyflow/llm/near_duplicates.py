@@ -93,57 +93,81 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
     ).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
 
 
+def _views(piece: pa.RecordBatch, size: int) -> Iterator[tuple[int, int, bool, np.ndarray]]:
+    """Row, set size, whether it is whole, and shingles: what sets each text apart from its centre, and whole texts near a border.
+
+    A shingle is hashed with its region, so that it counts as rare or frequent among the texts it is compared with.
+    """
+    (sets, at), (centres, centre_at) = _sets(piece, "text", size), _sets(piece, "centre", size)
+    for i, border in enumerate(piece.column("near_border").to_pylist()):
+        own, centre = sets[at[i]:at[i + 1]], centres[centre_at[i]:centre_at[i + 1]]
+        yield i, len(own), False, mix(np.setxor1d(own, centre, assume_unique=True) + centre.sum(dtype=np.uint64))
+        if border:
+            yield i, len(own), True, own
+
+
 def _tally(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_SKETCH, np.int64)
     for piece in pieces(batches):
-        counts += np.bincount((_sets(piece, "text", size)[0] % np.uint64(_SKETCH)).astype(np.int64), minlength=_SKETCH)
+        for _, _, _, found in _views(piece, size):
+            np.add.at(counts, (found % np.uint64(_SKETCH)).astype(np.int64), 1)
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
 def _prefixes(size: int, similarity: float, counts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles, rarest first, of which two similar texts must share one, with their places."""
     for piece in pieces(batches):
-        sets, at = _sets(piece, "text", size)
-        rows, places, tokens = [], [], []
-        for i in range(piece.num_rows):
-            own = sets[at[i]:at[i + 1]]
-            own = own[np.lexsort((own, counts[(own % np.uint64(_SKETCH)).astype(np.int64)]))]
-            length = len(own) - math.ceil(similarity * len(own) - 1e-9) + 1
-            rows.append(np.full(length, i)), places.append(np.arange(length)), tokens.append(own[:length])
+        rows, sizes, whole, held, places, tokens = [], [], [], [], [], []
+        for i, n, plain, found in _views(piece, size):
+            most = math.floor(n * (1 - similarity) / similarity + 1e-9)  # shingles in which a similar text can differ
+            first = found[np.lexsort((found, counts[(found % np.uint64(_SKETCH)).astype(np.int64)]))][:most + 1]
+            places.append(np.arange(len(first))), tokens.append(first)
+            for column, value in ((rows, i), (sizes, n), (whole, plain), (held, len(found))):
+                column.append(np.full(len(first), value))
         values = np.frombuffer(b"".join(piece.column("signature").to_pylist()), np.uint16).reshape(-1, 2, SYMBOLS // 2)
         low = ((values & 3).astype(np.uint64) << np.arange(0, SYMBOLS, 2, dtype=np.uint64)).sum(2, dtype=np.uint64).view(np.int64)
         taken = pa.RecordBatch.from_arrays(
-            [*piece.select(["id", "label", "minor"]).columns, pa.array(low[:, 0]), pa.array(low[:, 1])], ["id", "label", "minor", "first", "second"]
-        ).take(pa.array(np.concatenate(rows)))
-        lengths = np.diff(at)[np.concatenate(rows)]
+            [*piece.select(["id", "label", "minor", "region"]).columns, pa.array(low[:, 0]), pa.array(low[:, 1])],
+            ["id", "label", "minor", "region", "first", "second"]).take(pa.array(np.concatenate(rows)))
         yield pa.RecordBatch.from_arrays(
-            [*taken.columns, pa.array(lengths), pa.array(np.concatenate(places)), pa.array(np.concatenate(tokens).view(np.int64))],
-            [*taken.schema.names, "n", "place", "token"])
+            [*taken.columns, *[pa.array(np.concatenate(x)) for x in (sizes, whole, held, places)], pa.array(np.concatenate(tokens).view(np.int64))],
+            [*taken.schema.names, "n", "whole", "held", "place", "token"])
 
 
 def remaining_pairs(contested: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """Pairs of documents of different groups that may still be similar enough.
 
-    An exact prefix-filter join: with shingles ordered rarest first, two similar sets share
-    one among their first fifth, and enough can follow after the first that they share.
-    ``contested`` has id, label, minor and signature; at least one document of a pair is minor. Pairs whose signatures
-    already differ in over ``LOW_DISTANCE`` values by the last two bits are left out.
+    An exact prefix-filter join on what sets texts apart from the centre of their region. Where two
+    near copies of one text differ from it in many shingles, they can only be similar if they
+    differ in the same ones, and those are few and rare; whole sets would share nearly everything. Texts of
+    different regions are joined on their whole sets, which is the same filter with an empty centre. With shingles ordered
+    rarest first, enough must follow after the first that two texts share.
+    ``contested`` has id, label, minor, region, near_border and signature; at least one document of a pair is minor.
+    Every document is also paired with its centre, as two that are both very close to it share no differences. Pairs whose
+    signatures already differ in over ``LOW_DISTANCE`` values by the last two bits are left out.
     """
-    held = texts.join(contested, "id")
+    centres = texts.select(F.col("id").alias("region"), F.col("text").alias("centre"))
+    held = texts.join(contested, "id").join(centres, "region")
     counts = np.zeros(_SKETCH, np.int64)
-    tally = held.select("text").mapInArrow(functools.partial(_tally, size), "bucket long, n long")
+    tally = held.select("text", "centre", "near_border").mapInArrow(functools.partial(_tally, size), "bucket long, n long")
     tally = tally.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()  # a row for each bucket at most
     counts[tally["bucket"].to_numpy()] = tally["n"].to_numpy()
     kind = texts.schema["id"].dataType.simpleString()
-    prefix = held.select("id", "label", "minor", "signature", "text").mapInArrow(
+    prefix = held.select("id", "label", "minor", "region", "near_border", "signature", "text", "centre").mapInArrow(
         functools.partial(_prefixes, size, similarity, counts),
-        f"id {kind}, label {kind}, minor boolean, first long, second long, n long, place long, token long").checkpoint()
+        f"id {kind}, label {kind}, minor boolean, region {kind}, first long, second long, n long, whole boolean, held long, "
+        "place long, token long").checkpoint()
     a, b = prefix.where("minor").alias("a"), prefix.alias("b")
     differing = functools.reduce(Column.__add__, [_low_distance(F.col(f"a.{half}"), F.col(f"b.{half}")) for half in ("first", "second")])
-    follow = 1 + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) - 1
-    return a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.label") != F.col("b.label")) & (differing <= LOW_DISTANCE)
-                  & (follow * (1 + similarity) >= similarity * (F.col("a.n") + F.col("b.n")) - 1e-6)
-                  ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    follow = F.least(F.col("a.held") - F.col("a.place"), F.col("b.held") - F.col("b.place"))
+    allowed = (F.col("a.n") + F.col("b.n")) * (1 - similarity) / (1 + similarity)
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.whole") == F.col("b.whole"))
+                   & (F.col("a.whole") == (F.col("a.region") != F.col("b.region")))
+                   & (F.col("a.label") != F.col("b.label")) & (differing <= LOW_DISTANCE)
+                   & (2 * follow >= F.col("a.held") + F.col("b.held") - allowed - 1e-6)
+                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    return pairs.unionByName(contested.where("id != region").select(F.col("id").alias("a"), F.col("region").alias("b"))).distinct()
 
 
 def measured(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -238,8 +262,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     In each key the class that shares most keys with others leads, as it is near the middle of
     its group: every class is compared in full with the leader it shares most keys with, which ranks above it, so the links form
     no circle. Only where a key still spans several groups are the classes outside its largest
-    group compared with the others, found by an exact prefix-filter join: first each with the
-    nearest class of every other group, then with those of groups it still isn't linked to.
+    group compared with the others, found by an exact prefix-filter join on what sets
+    them apart from a central class: first each with the nearest class of every other group, then with those of groups it still isn't linked to.
 
     Returns the id column, ``n_shingles``, ``component_id`` and ``kept``. A null or empty text has no
     shingles and no links. Rows without an id are kept and link nothing; rows with one id are one document.
@@ -264,12 +288,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     texts = named.join(involved, "id").dropDuplicates(["id"]).checkpoint()
     groups = followed(involved, confirmed(near, texts, size, similarity))
 
-    labelled = shared.join(groups.select("id", F.col("component").alias("label")), "id")
-    largest = labelled.groupBy("key", "label").count().groupBy("key").agg(
-        F.max(F.struct("count", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("groups")
-    ).where("groups > 1").checkpoint()
-    contested = labelled.join(largest, "key").groupBy("id", "label").agg(
-        F.bool_or(F.col("label") != F.col("largest")).alias("minor")).join(classes.select("id", "signature"), "id").checkpoint()
+    heaviest = led.join(central.withColumnRenamed("id", "leader"), "leader").groupBy("id").agg(
+        F.max(F.struct("weight", "leader"))["leader"].alias("up")).checkpoint()
+    regions = heaviest.join(heaviest.select(F.col("id").alias("up"), F.col("up").alias("region")), "up").select("id", "region")
+    labelled = shared.join(groups.select("id", F.col("component").alias("label")).join(regions, "id"), "id").checkpoint()
+    largest = labelled.groupBy("key", "label").agg(
+        F.count(F.lit(1)).alias("count"), F.min("region").alias("low"), F.max("region").alias("high")
+    ).groupBy("key").agg(
+        F.max(F.struct("count", "label"))["label"].alias("largest"), F.count(F.lit(1)).alias("groups"),
+        (F.min("low") != F.max("high")).alias("border")).where("groups > 1").checkpoint()
+    contested = labelled.join(largest, "key").groupBy("id", "label", "region").agg(
+        F.bool_or(F.col("label") != F.col("largest")).alias("minor"), F.bool_or("border").alias("near_border")
+    ).join(classes.select("id", "signature"), "id").checkpoint()
     pairs = measured(remaining_pairs(contested, texts, size, similarity), classes).checkpoint()
     nearest = across(pairs, groups).groupBy("a", "other").agg(
         F.min(F.struct("distance", "b"))["b"].alias("b")).select("a", "b").checkpoint()

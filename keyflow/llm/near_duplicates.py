@@ -280,7 +280,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     shared = keys.join(sizes, "key").checkpoint()
     central = shared.groupBy("id").agg(F.sum("count").alias("weight"))
     leaders = shared.join(central, "id").groupBy("key").agg(
-        F.max(F.struct("weight", "id"))["id"].alias("leader")).checkpoint()
+        F.max(F.struct("weight", F.col("id").alias("leader"))).alias("top")).select("key", "top.*").checkpoint()
     led = shared.join(leaders, "key")
     near = led.where("id != leader").groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).count()
     near = near.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")).checkpoint()
@@ -288,7 +288,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", size: int = 5, simi
     texts = named.join(involved, "id").dropDuplicates(["id"]).checkpoint()
     groups = followed(involved, confirmed(near, texts, size, similarity))
 
-    heaviest = led.join(central.withColumnRenamed("id", "leader"), "leader").groupBy("id").agg(
+    heaviest = led.groupBy("id").agg(
         F.max(F.struct("weight", "leader"))["leader"].alias("up")).checkpoint()
     regions = heaviest.join(heaviest.select(F.col("id").alias("up"), F.col("up").alias("region")), "up").select("id", "region")
     labelled = shared.join(groups.select("id", F.col("component").alias("label")).join(regions, "id"), "id").checkpoint()

@@ -78,10 +78,9 @@ def print_posts(spark: SparkSession, root: str, state_dir: str | None = None,
     rows = printable_posts(live.stream_posts(spark, root))
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.show(num_rows, truncate=False)
-        batch.write.mode("overwrite").parquet(f"{folder}/printed/batch_id={batch_id}")
-        batch.unpersist()
+        printed = f"{folder}/printed/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(printed)
+        spark.read.schema(batch.schema).parquet(printed).show(num_rows, truncate=False)
 
     q = (rows.writeStream.foreachBatch(show).option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
@@ -134,12 +133,13 @@ def stream_fan_out(spark: SparkSession, root: str, state_dir: str | None = None,
                    num_rows: int = 20) -> DataFrame:
     """Decode the post stream once and feed a console print and the three results.
 
-    The first query decodes each micro-batch once, prints it and publishes the
-    decoded posts as one folder per batch: written under a hidden staging folder,
-    then renamed into place in one step, and skipped when a retried batch finds
-    it already there. The mention, hashtag and talk queries stream from that
-    table without decoding again, and see each batch whole and once. Returns one
-    row per output with its current number of rows.
+    The first query decodes each micro-batch once and publishes the decoded posts
+    as one folder per batch: written under a hidden staging folder, printed from
+    there, so that no batch is held in memory, then renamed into place in one
+    step, and skipped when a retried batch finds it already there. The mention,
+    hashtag and talk queries stream from that table without decoding again, and
+    see each batch whole and once. Returns one row per output with its current
+    number of rows.
     """
     use_utc(spark)
     folder = state_dir or run_dir(spark, "fan_out")
@@ -151,12 +151,10 @@ def stream_fan_out(spark: SparkSession, root: str, state_dir: str | None = None,
         final = f"{decoded_dir}/batch_id={batch_id}"
         if exists(spark, final):
             return
-        batch.persist()
-        printable_posts(batch).show(num_rows, truncate=False)
         staging = f"{decoded_dir}/_staging/{batch_id}-{uuid.uuid4().hex}"
         batch.write.parquet(staging)
+        printable_posts(spark.read.schema(batch.schema).parquet(staging)).show(num_rows, truncate=False)
         rename(spark, staging, final)
-        batch.unpersist()
 
     q = (decoded.writeStream.foreachBatch(decode_once)
          .option("checkpointLocation", f"{folder}/checkpoint-decode")

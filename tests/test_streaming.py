@@ -138,6 +138,22 @@ def test_fan_out_feeds_the_same_results_as_batch(spark, data_root, scratch):
     assert counts["talks"] == len(rows(talks)) and counts["console"] == pq.read_table(f"{src}/post_log.parquet").num_rows
 
 
+def test_printing_holds_no_batch_in_memory(spark, scratch, monkeypatch, capsys):
+    from keyflow.streaming import pipes
+
+    held = []
+    persist = type(spark.range(1)).persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
+    root = f"{scratch}/topics"
+    _append(root, "post_log", _envelope([_post(i, 9) for i in range(3)], "posts_json", 0), 0)
+    _append(root, "schedule_log", _envelope([{"key": str(BASE + HOUR).encode(), "value": b"made-up talk"}], "schedule", 0), 0)
+    assert pipes.print_posts(spark, root, f"{scratch}/print").count() == 3
+    counts = {r["output"]: r["n_rows"] for r in pipes.stream_fan_out(spark, root, f"{scratch}/fan").collect()}
+    assert counts == {"mentions": 0, "hashtags": 0, "talks": 1, "console": 3}
+    assert capsys.readouterr().out.count("made-up author") == 6  # each post once by either job
+    assert not held
+
+
 def test_replay_rebuilds_the_same_tables(spark, data_root, scratch):
     from keyflow.streaming import pipes
     from keyflow.streaming.serving import live_listings
